@@ -102,7 +102,7 @@ def disease_growth(
         F.when(average == 0, F.sqrt(_rate(c, b)) - 1).otherwise(average).alias("averageRate"),
         "PersonalType",
     )
-    return out.orderBy(F.col("averageRate").desc_nulls_last(), F.col("DiseaseName").asc())
+    return out.orderBy(F.col("averageRate").desc_nulls_last(), F.col("DiseaseName").asc(), F.col("PersonalType").asc())
 
 
 def disease_vocabulary(admissions: DataFrame) -> DataFrame:
