@@ -75,21 +75,18 @@ def dictionary_lookup(dictionary: DataFrame, dict_type: str, code_as: str, desc_
     )
 
 
-def build_wide_table(
+def admission_table(
     hos_register: DataFrame,
     hos_cost: DataFrame,
     personal_record: DataFrame,
     canton: DataFrame,
     code_dictionary: DataFrame,
-    prescription_detail: DataFrame,
-    drug_catalog: DataFrame,
-    treat_item: DataFrame,
 ) -> DataFrame:
-    """One raw 30-column text row per prescription line of each admission.
+    """One raw row per admission with the 17 admission-level text columns.
 
-    Each input keeps one row per key first. An admission without lines gives
-    one row with NULL line columns; lines of unknown admissions are dropped;
-    repeated lines stay. The person record supplies PersonalType and CantonCode.
+    Each source keeps one row per key first. The person record supplies
+    PersonalType and CantonCode (replacing the admission's own area), the area
+    its full name and the dictionary the person-type description.
     """
     register = keep_one_per_key(hos_register, ["HosRegisterCode"])
     costs = keep_one_per_key(
@@ -101,7 +98,6 @@ def build_wide_table(
     areas = keep_one_per_key(canton, ["CantonCode"], latest=F.col("DT").try_cast("int")).select(
         "CantonCode", "AllName"
     )
-
     admissions = (
         register.select("HosRegisterCode", "Name", "Sex", "Age", "CertificateCode", "DiseaseCode",
                         "InHosDate", "OutHosDate", "RegisterDate", "DT")
@@ -111,8 +107,16 @@ def build_wide_table(
     admissions = join_small(admissions, areas, "CantonCode")
     admissions = join_small(admissions, dictionary_lookup(code_dictionary, PERSON_TYPE_DICT, "PersonalType", "Desc"),
                             "PersonalType")
-    admissions = admissions.select(*ADMISSION_COLUMNS)
+    return admissions.select(*ADMISSION_COLUMNS)
+
 
+def line_table(
+    prescription_detail: DataFrame,
+    code_dictionary: DataFrame,
+    drug_catalog: DataFrame,
+    treat_item: DataFrame,
+) -> DataFrame:
+    """Raw prescription lines with decoded item and expense types and catalog names."""
     lines = prescription_detail.select(
         "HosRegisterCode", "ItemCode", "ItemName", "ItemType", "DrugCatalog", "Count", "FeeSum",
         "AllowedComp", "UnallowedComp", "CompRatio",
@@ -122,26 +126,48 @@ def build_wide_table(
     lines = join_small(lines, dictionary_lookup(code_dictionary, EXPENSE_TYPE_DICT, "DrugCatalog",
                                                 "Expense_Type_Name"), "DrugCatalog")
     lines = join_small(lines, item_lookup(drug_catalog, treat_item), "ItemCode")
+    return lines.select("HosRegisterCode", *LINE_COLUMNS)
+
+
+def fan_out(admissions: DataFrame, lines: DataFrame) -> DataFrame:
+    """Admissions expanded to their lines; an admission without lines keeps one
+    row with NULL line columns, and lines of unknown admissions are dropped.
 
-    # Lines drive the inner join so that adaptive execution can split a hot
-    # admission; admissions without lines are added back through an anti join
-    # against the (map-side reduced) set of admission codes that have lines.
-    with_lines = lines.join(admissions, "HosRegisterCode", "inner")
-    line_keys = prescription_detail.select("HosRegisterCode").distinct()
-    without_lines = admissions.join(line_keys, "HosRegisterCode", "left_anti").select(
+    Admissions are first flagged against the distinct admission codes of the
+    lines (reduced map-side, so a hot admission costs one row). Lines then
+    drive an inner join, where adaptive execution can split a hot admission
+    across tasks, and unflagged admissions are added back. Both branches read
+    the same flagged admission subtree.
+    """
+    keys = lines.select("HosRegisterCode").distinct().withColumn("has_lines", F.lit(True))
+    flagged = admissions.join(keys, "HosRegisterCode", "left")
+    with_lines = lines.join(flagged.where(F.col("has_lines")).drop("has_lines"), "HosRegisterCode", "inner")
+    without_lines = flagged.where(F.col("has_lines").isNull()).select(
         *ADMISSION_COLUMNS, *[F.lit(None).cast("string").alias(c) for c in LINE_COLUMNS]
     )
     return with_lines.select(*WIDE_COLUMNS).unionByName(without_lines)
 
 
-def clean_claims(wide: DataFrame) -> DataFrame:
-    """Typed, cleaned prescription lines with length of stay.
+def build_wide_table(
+    hos_register: DataFrame,
+    hos_cost: DataFrame,
+    personal_record: DataFrame,
+    canton: DataFrame,
+    code_dictionary: DataFrame,
+    prescription_detail: DataFrame,
+    drug_catalog: DataFrame,
+    treat_item: DataFrame,
+) -> DataFrame:
+    """One raw 30-column text row per prescription line of each admission.
 
-    Sex codes are normalized; rows without a discharge date or disease code, or
-    with an invalid or negative stay, are dropped; disease codes keep five
-    characters; numbers parse leniently; ages are recomputed from valid IDs;
-    remaining NULL strings become '0' and NULL numbers 0.
+    Each input keeps one row per key first; repeated lines stay.
     """
+    admissions = admission_table(hos_register, hos_cost, personal_record, canton, code_dictionary)
+    lines = line_table(prescription_detail, code_dictionary, drug_catalog, treat_item)
+    return fan_out(admissions, lines)
+
+
+def _cleaned(df: DataFrame, columns: list[str]) -> DataFrame:
     in_date = parse_date_prefix("InHosDate")
     out_date = parse_date_prefix("OutHosDate")
     dt = lenient_int("DT")
@@ -160,7 +186,7 @@ def clean_claims(wide: DataFrame) -> DataFrame:
     }
     zero = {c: F.lit(0) for c in ["Age", "DT"] + AMOUNT_COLUMNS}
     out = []
-    for c in WIDE_COLUMNS:
+    for c in columns:
         expr = typed.get(c, F.col(c))
         if c in ("InHosDate", "OutHosDate"):
             out.append(expr.alias(c))
@@ -168,24 +194,48 @@ def clean_claims(wide: DataFrame) -> DataFrame:
             out.append(F.coalesce(expr, zero.get(c, F.lit("0"))).alias(c))
     days = F.datediff(out_date, in_date)
     return (
-        wide.where(F.col("OutHosDate").isNotNull() & F.col("DiseaseCode").isNotNull() & (days >= 0))
+        df.where(F.col("OutHosDate").isNotNull() & F.col("DiseaseCode").isNotNull() & (days >= 0))
         .select(*out, days.alias("DaysInHos"))
     )
 
 
-def build_admissions(lines: DataFrame, disease_dict: DataFrame) -> DataFrame:
-    """One row per admission with its 17 admission columns, DaysInHos and DiseaseName.
+def clean_claims(wide: DataFrame) -> DataFrame:
+    """Typed, cleaned prescription lines with length of stay.
 
-    The admission columns are equal on all lines of an admission, so a distinct
-    over them (combined map-side) gives one row per admission. DiseaseName comes
-    from the disease dictionary by exact code, NULL when the code is unknown.
+    Sex codes are normalized; rows without a discharge date or disease code, or
+    with an invalid or negative stay, are dropped; disease codes keep five
+    characters; numbers parse leniently; ages are recomputed from valid IDs;
+    remaining NULL strings become '0' and NULL numbers 0.
     """
-    admissions = lines.select(*ADMISSION_COLUMNS, "DaysInHos").distinct()
+    return _cleaned(wide, WIDE_COLUMNS)
+
+
+def clean_admission_rows(admissions: DataFrame) -> DataFrame:
+    """The cleaning of ``clean_claims`` applied to raw admission rows.
+
+    Every cleaning rule reads only admission-level columns, so these rows are
+    exactly the distinct admission part of the cleaned lines; admission
+    reports can use them without reading prescription lines at all.
+    """
+    return _cleaned(admissions, ADMISSION_COLUMNS)
+
+
+def name_diseases(admissions: DataFrame, disease_dict: DataFrame) -> DataFrame:
+    """Add DiseaseName from the disease dictionary by exact code, NULL when unknown."""
     names = disease_dict.select("DiseaseCode", "DiseaseName")
     return join_small(admissions, names, "DiseaseCode").select(*ADMISSION_COLUMNS, "DaysInHos", "DiseaseName")
 
 
-def admission_fees(lines: DataFrame) -> DataFrame:
-    """Admission-grain amounts from cleaned lines: one row per admission."""
-    return lines.select("HosRegisterCode", "DT", "PersonalType", "RegisterDate", "TotalFee", "RealComp",
-                        "SelfPay").distinct()
+def build_admissions(lines: DataFrame, disease_dict: DataFrame) -> DataFrame:
+    """One row per admission of stored cleaned lines, with DiseaseName.
+
+    The admission columns are equal on all lines of an admission, so a distinct
+    over them (combined map-side) gives one row per admission.
+    """
+    return name_diseases(lines.select(*ADMISSION_COLUMNS, "DaysInHos").distinct(), disease_dict)
+
+
+def admission_fees(rows: DataFrame) -> DataFrame:
+    """Admission-grain amounts from cleaned lines or admission rows: one row per admission."""
+    return rows.select("HosRegisterCode", "DT", "PersonalType", "RegisterDate", "TotalFee", "RealComp",
+                       "SelfPay").distinct()

@@ -1,17 +1,27 @@
 """Lazy claim tables built from a folder of raw source tables.
 
-The plans are built once per session and folder and then reused, so that
-several reports in one application share one analysed plan (and one set of
-lookup-size checks) instead of rebuilding it per report. Nothing is cached in
-memory; each action still reads the sources.
+The plans are built once per session and folder and then reused, so several
+reports in one application share one analysed plan (and one set of lookup-size
+checks) instead of rebuilding it per report. Nothing is cached in memory; each
+action still reads the sources.
+
+Admission reports read ``admissions``, which is cleaned at admission grain
+before any fan-out to prescription lines; line reports read ``claim_lines``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlens.operators.warehouse import build_admissions, build_wide_table, clean_claims
-from claimlens.sources.tables import CLAIM_TABLES, read_table
+from claimlens.operators.warehouse import (
+    admission_table,
+    clean_admission_rows,
+    clean_claims,
+    fan_out,
+    line_table,
+    name_diseases,
+)
+from claimlens.sources.tables import read_table
 
 _PLANS: dict[tuple, DataFrame] = {}
 
@@ -23,10 +33,28 @@ def _memo(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
     return _PLANS[key]
 
 
+def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_table(spark, data_dir, name)
+
+
+def raw_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One raw text row per admission, joined from register, costs, persons, areas and dictionary."""
+    return _memo(spark, data_dir, "raw_admissions", lambda: admission_table(
+        *[_t(spark, data_dir, n) for n in ("hos_register", "hos_cost", "personal_record", "canton",
+                                            "code_dictionary")]))
+
+
+def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw prescription lines with decoded types and catalog names."""
+    return _memo(spark, data_dir, "raw_lines", lambda: line_table(
+        *[_t(spark, data_dir, n) for n in ("prescription_detail", "code_dictionary", "drug_catalog",
+                                            "treat_item")]))
+
+
 def wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw 30-column line table joined from the eight claim sources."""
     return _memo(spark, data_dir, "wide",
-                 lambda: build_wide_table(*[read_table(spark, data_dir, t) for t in CLAIM_TABLES]))
+                 lambda: fan_out(raw_admissions(spark, data_dir), raw_lines(spark, data_dir)))
 
 
 def claim_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +62,13 @@ def claim_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _memo(spark, data_dir, "lines", lambda: clean_claims(wide_table(spark, data_dir)))
 
 
+def cleaned_admission_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned admission-level rows (17 columns and DaysInHos), one per admission."""
+    return _memo(spark, data_dir, "cleaned_admissions",
+                 lambda: clean_admission_rows(raw_admissions(spark, data_dir)))
+
+
 def admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cleaned row per admission, with its disease name."""
-    return _memo(spark, data_dir, "admissions", lambda: build_admissions(
-        claim_lines(spark, data_dir), read_table(spark, data_dir, "disease_dict")))
+    return _memo(spark, data_dir, "admissions", lambda: name_diseases(
+        cleaned_admission_rows(spark, data_dir), _t(spark, data_dir, "disease_dict")))

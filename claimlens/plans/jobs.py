@@ -18,7 +18,7 @@ from claimlens.ml import clustering, features, regression
 from claimlens.operators import demography, diseases, drugs, fees, profile, quality, search
 from claimlens.operators.dedupe import dedupe_persons as dedupe_person_records
 from claimlens.operators.warehouse import WIDE_COLUMNS, item_catalog as combine_catalogs
-from claimlens.plans.claims import admissions, claim_lines, wide_table
+from claimlens.plans.claims import admissions, claim_lines, cleaned_admission_rows, wide_table
 from claimlens.plans.warehouse import read_lines, refresh_warehouse, stored_row_counts
 from claimlens.session import run_dir
 from claimlens.sources import extracts, files
@@ -164,7 +164,7 @@ def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_reimbursement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insurance reimbursement per data year, once per admission."""
-    return fees.yearly_reimbursement(claim_lines(spark, data_dir))
+    return fees.yearly_reimbursement(cleaned_admission_rows(spark, data_dir))
 
 
 def yearly_allowed_comp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +177,7 @@ def class_monthly_fee(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def admission_monthly_fee(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fees.admission_monthly_fee(claim_lines(spark, data_dir))
+    return fees.admission_monthly_fee(cleaned_admission_rows(spark, data_dir))
 
 
 def item_monthly_fee(spark: SparkSession, data_dir: str) -> DataFrame:
