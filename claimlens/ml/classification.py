@@ -40,8 +40,9 @@ def _fit(features: DataFrame, classifier, max_categories: int, seed: int) -> Fit
     train, test = _split(features, seed)
     # Label indexing is fitted on training rows only; test labels never seen
     # in training keep a NULL index.
-    indexer = StringIndexer(inputCol="label", outputCol="label_index", handleInvalid="keep",
+    indexer = StringIndexer(inputCol="label", outputCol="label_index",
                             stringOrderType="frequencyDesc").fit(train)
+    test_indexer = indexer.copy().setHandleInvalid("keep")
     labels = list(indexer.labels)
     pipeline = Pipeline(stages=[
         VectorIndexer(inputCol="vec", outputCol="indexed", maxCategories=max_categories, handleInvalid="keep"),
@@ -49,7 +50,7 @@ def _fit(features: DataFrame, classifier, max_categories: int, seed: int) -> Fit
         IndexToString(inputCol="prediction", outputCol="predictedLabel", labels=labels),
     ])
     model = pipeline.fit(indexer.transform(train))
-    scored = model.transform(indexer.transform(test))
+    scored = model.transform(test_indexer.transform(test))
     predictions = scored.select(
         "features", "label",
         F.when(F.col("label_index") < len(labels), F.col("label_index")).alias("label_index"),
