@@ -88,9 +88,12 @@ def admission_table(
     PersonalType and CantonCode (replacing the admission's own area), the area
     its full name and the dictionary the person-type description.
     """
-    register = keep_one_per_key(hos_register, ["HosRegisterCode"])
+    # Admission codes are never NULL; stating it keeps every branch that reads
+    # these subplans identical, so Spark computes them once and reuses them.
+    register = keep_one_per_key(hos_register.where(F.col("HosRegisterCode").isNotNull()), ["HosRegisterCode"])
     costs = keep_one_per_key(
-        hos_cost.select("HosRegisterCode", "TotalFee", "RealComp", "SelfPay", "SettlementDate"),
+        hos_cost.where(F.col("HosRegisterCode").isNotNull())
+        .select("HosRegisterCode", "TotalFee", "RealComp", "SelfPay", "SettlementDate"),
         ["HosRegisterCode"],
         latest=F.unix_timestamp(F.try_to_timestamp(F.col("SettlementDate"), F.lit("yyyy-MM-dd HH:mm:ss"))),
     )
@@ -139,7 +142,8 @@ def fan_out(admissions: DataFrame, lines: DataFrame) -> DataFrame:
     across tasks, and unflagged admissions are added back. Both branches read
     the same flagged admission subtree.
     """
-    keys = lines.select("HosRegisterCode").distinct().withColumn("has_lines", F.lit(True))
+    keys = (lines.where(F.col("HosRegisterCode").isNotNull()).select("HosRegisterCode").distinct()
+            .withColumn("has_lines", F.lit(True)))
     flagged = admissions.join(keys, "HosRegisterCode", "left")
     with_lines = lines.join(flagged.where(F.col("has_lines")).drop("has_lines"), "HosRegisterCode", "inner")
     without_lines = flagged.where(F.col("has_lines").isNull()).select(
