@@ -23,7 +23,8 @@ def audit_claims(wide: DataFrame) -> DataFrame:
 
     Columns: null_discharge, bad_stay (stay not computable or negative),
     code_66666 and age_mismatch (age disagreeing with a valid ID). An admission
-    can count in several columns. Runs as one aggregation at admission grain.
+    can count in several columns. Accepts the wide table or raw admission rows
+    (the same admissions); runs as one aggregation at admission grain.
     """
     adm = wide.select(*ADMISSION_COLUMNS).distinct()
     stay = length_of_stay("InHosDate", "OutHosDate")

@@ -18,7 +18,7 @@ from claimlens.ml import clustering, features, regression
 from claimlens.operators import demography, diseases, drugs, fees, profile, quality, search
 from claimlens.operators.dedupe import dedupe_persons as dedupe_person_records
 from claimlens.operators.warehouse import WIDE_COLUMNS, item_catalog as combine_catalogs
-from claimlens.plans.claims import admissions, claim_lines, cleaned_admission_rows, wide_table
+from claimlens.plans.claims import admissions, claim_lines, cleaned_admission_rows, raw_admissions, wide_table
 from claimlens.plans.warehouse import read_lines, refresh_warehouse, stored_row_counts
 from claimlens.session import run_dir
 from claimlens.sources import extracts, files
@@ -116,7 +116,9 @@ def claims_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count admissions of the raw wide table that break each cleaning rule."""
-    return quality.audit_claims(wide_table(spark, data_dir))
+    # Every admission of the wide table appears in the raw admission rows and
+    # vice versa, so the audit reads those and skips the fan-out to lines.
+    return quality.audit_claims(raw_admissions(spark, data_dir))
 
 
 def purge_invalid_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,8 @@ SHARED = "claims_tables.sql"
 # Queries whose SQL reads only one source table and needs no shared CTEs.
 STANDALONE = {
     "stay_length_strict", "legacy_extract_fix", "regression_rmse", "index_labels", "classification_score",
+    "export_disease_dictionary", "classification_features", "regression_features", "index_features",
+    "ingest_extracts", "read_tolerant_extract",
 }
 
 
