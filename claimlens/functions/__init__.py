@@ -17,11 +17,13 @@ from claimlens.functions.numbers import (
     age_band_label,
     clamp_quantity,
     json_int_array,
+    lenient_cast,
     lenient_decimal,
     lenient_double,
     lenient_int,
     month_series,
     parse_json_int_array,
+    repair_age,
 )
 from claimlens.functions.text import (
     canton_prefix,
@@ -34,8 +36,8 @@ from claimlens.functions.text import (
 
 __all__ = [
     "AGE_BAND_LABELS", "age_band", "age_band_label", "canton_prefix", "clamp_quantity", "cohort",
-    "format_date", "json_int_array", "length_of_stay", "length_of_stay_strict", "lenient_decimal",
+    "format_date", "json_int_array", "length_of_stay", "length_of_stay_strict", "lenient_cast", "lenient_decimal",
     "lenient_double", "lenient_int", "month_series", "normalize_name", "normalize_sex",
-    "parse_date_prefix", "parse_json_int_array", "register_month", "strip_float_suffix",
+    "parse_date_prefix", "parse_json_int_array", "register_month", "repair_age", "strip_float_suffix",
     "truncate_disease_code",
 ]

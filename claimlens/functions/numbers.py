@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 AMOUNT = "decimal(18,4)"
+# A valid 18-character national ID; characters 7-10 are the birth year.
+NATIONAL_ID = r"^[0-9]{17}[0-9Xx]$"
 
 # Labels of the ten age bands, youngest first; band 9 is 90 and over.
 AGE_BAND_LABELS = ["0-9", "10-19", "20-29", "30-39", "40-49", "50-59", "60-69", "70-79", "80-89", "90以上"]
@@ -20,6 +22,24 @@ def lenient_int(c) -> Column:
     return _col(c).try_cast("decimal(38,8)").try_cast("int")
 
 
+def lenient_cast(c, dtype: str) -> Column:
+    """Cast text leniently: to int or bigint truncating toward zero, to other
+    types directly; unparseable text gives NULL."""
+    if dtype in ("int", "integer", "bigint", "long", "smallint"):
+        return _col(c).try_cast("decimal(38,8)").try_cast(dtype)
+    return _col(c).try_cast(dtype)
+
+
+def repair_age(certificate, year, age) -> Column:
+    """Age as the data year minus the birth year of a valid 18-character ID
+    (characters 7-10), even when the recorded age is NULL; otherwise the
+    recorded age read leniently."""
+    cert = _col(certificate)
+    year = _col(year)
+    valid = cert.rlike(NATIONAL_ID) & year.isNotNull()
+    return F.when(valid, year - F.substring(cert, 7, 4).cast("int")).otherwise(lenient_int(age))
+
+
 def lenient_decimal(c, dtype: str = AMOUNT) -> Column:
     """Text to an exact decimal amount; unparseable text gives NULL."""
     return _col(c).try_cast(dtype)

@@ -16,8 +16,10 @@ from claimlens.functions import (
     lenient_int,
     normalize_sex,
     parse_date_prefix,
+    repair_age,
     truncate_disease_code,
 )
+from claimlens.functions import numbers
 from claimlens.operators.dedupe import dedupe_persons, keep_one_per_key
 from claimlens.session import join_small
 
@@ -38,8 +40,7 @@ PERSON_TYPE_DICT = "U103-01"
 ITEM_TYPE_DICT = "U609-02"
 EXPENSE_TYPE_DICT = "U608-04"
 
-# A valid 18-character national ID; characters 7-10 are the birth year.
-NATIONAL_ID = r"^[0-9]{17}[0-9Xx]$"
+NATIONAL_ID = numbers.NATIONAL_ID
 
 
 def item_catalog(drugs: DataFrame, treatments: DataFrame) -> DataFrame:
@@ -75,6 +76,41 @@ def dictionary_lookup(dictionary: DataFrame, dict_type: str, code_as: str, desc_
     )
 
 
+def join_costs(register: DataFrame, costs: DataFrame) -> DataFrame:
+    """Add the settlement amounts of the latest settlement; one row per admission stays one row."""
+    latest = keep_one_per_key(
+        costs.where(F.col("HosRegisterCode").isNotNull())
+        .select("HosRegisterCode", "TotalFee", "RealComp", "SelfPay", "SettlementDate"),
+        ["HosRegisterCode"],
+        latest=F.unix_timestamp(F.try_to_timestamp(F.col("SettlementDate"), F.lit("yyyy-MM-dd HH:mm:ss"))),
+    )
+    return register.join(latest.drop("SettlementDate"), "HosRegisterCode", "left")
+
+
+def join_person(df: DataFrame, persons: DataFrame) -> DataFrame:
+    """Add PersonalType and CantonCode from one person record per ID, replacing the admission's own."""
+    people = dedupe_persons(persons).select("CertificateCode", "PersonalType", "CantonCode")
+    return df.drop("PersonalType", "CantonCode").join(people, "CertificateCode", "left")
+
+
+def join_canton(df: DataFrame, canton: DataFrame) -> DataFrame:
+    """Add the full area name AllName of the latest record of each area code."""
+    areas = keep_one_per_key(canton, ["CantonCode"], latest=F.col("DT").try_cast("int")).select(
+        "CantonCode", "AllName"
+    )
+    return join_small(df, areas, "CantonCode")
+
+
+def decode_dictionary(df: DataFrame, dictionary: DataFrame, dict_type: str, key: str, out: str) -> DataFrame:
+    """Add ``out``, the description of code column ``key`` in one dictionary type."""
+    return join_small(df, dictionary_lookup(dictionary, dict_type, key, out), key)
+
+
+def join_item_catalog(lines: DataFrame, drugs: DataFrame, treatments: DataFrame) -> DataFrame:
+    """Add DrugName and CompRatio_Type of each line's ItemCode (a drug beats a treatment item)."""
+    return join_small(lines, item_lookup(drugs, treatments), "ItemCode")
+
+
 def admission_table(
     hos_register: DataFrame,
     hos_cost: DataFrame,
@@ -91,25 +127,11 @@ def admission_table(
     # Admission codes are never NULL; stating it keeps every branch that reads
     # these subplans identical, so Spark computes them once and reuses them.
     register = keep_one_per_key(hos_register.where(F.col("HosRegisterCode").isNotNull()), ["HosRegisterCode"])
-    costs = keep_one_per_key(
-        hos_cost.where(F.col("HosRegisterCode").isNotNull())
-        .select("HosRegisterCode", "TotalFee", "RealComp", "SelfPay", "SettlementDate"),
-        ["HosRegisterCode"],
-        latest=F.unix_timestamp(F.try_to_timestamp(F.col("SettlementDate"), F.lit("yyyy-MM-dd HH:mm:ss"))),
-    )
-    persons = dedupe_persons(personal_record).select("CertificateCode", "PersonalType", "CantonCode")
-    areas = keep_one_per_key(canton, ["CantonCode"], latest=F.col("DT").try_cast("int")).select(
-        "CantonCode", "AllName"
-    )
-    admissions = (
-        register.select("HosRegisterCode", "Name", "Sex", "Age", "CertificateCode", "DiseaseCode",
-                        "InHosDate", "OutHosDate", "RegisterDate", "DT")
-        .join(costs.drop("SettlementDate"), "HosRegisterCode", "left")
-        .join(persons, "CertificateCode", "left")
-    )
-    admissions = join_small(admissions, areas, "CantonCode")
-    admissions = join_small(admissions, dictionary_lookup(code_dictionary, PERSON_TYPE_DICT, "PersonalType", "Desc"),
-                            "PersonalType")
+    admissions = register.select("HosRegisterCode", "Name", "Sex", "Age", "CertificateCode", "DiseaseCode",
+                                 "InHosDate", "OutHosDate", "RegisterDate", "DT", "CantonCode")
+    admissions = join_person(join_costs(admissions, hos_cost), personal_record)
+    admissions = join_canton(admissions, canton)
+    admissions = decode_dictionary(admissions, code_dictionary, PERSON_TYPE_DICT, "PersonalType", "Desc")
     return admissions.select(*ADMISSION_COLUMNS)
 
 
@@ -124,15 +146,13 @@ def line_table(
         "HosRegisterCode", "ItemCode", "ItemName", "ItemType", "DrugCatalog", "Count", "FeeSum",
         "AllowedComp", "UnallowedComp", "CompRatio",
     )
-    lines = join_small(lines, dictionary_lookup(code_dictionary, ITEM_TYPE_DICT, "ItemType", "ItemType_Name"),
-                       "ItemType")
-    lines = join_small(lines, dictionary_lookup(code_dictionary, EXPENSE_TYPE_DICT, "DrugCatalog",
-                                                "Expense_Type_Name"), "DrugCatalog")
-    lines = join_small(lines, item_lookup(drug_catalog, treat_item), "ItemCode")
+    lines = decode_dictionary(lines, code_dictionary, ITEM_TYPE_DICT, "ItemType", "ItemType_Name")
+    lines = decode_dictionary(lines, code_dictionary, EXPENSE_TYPE_DICT, "DrugCatalog", "Expense_Type_Name")
+    lines = join_item_catalog(lines, drug_catalog, treat_item)
     return lines.select("HosRegisterCode", *LINE_COLUMNS)
 
 
-def fan_out(admissions: DataFrame, lines: DataFrame) -> DataFrame:
+def join_prescriptions(admissions: DataFrame, lines: DataFrame) -> DataFrame:
     """Admissions expanded to their lines; an admission without lines keeps one
     row with NULL line columns, and lines of unknown admissions are dropped.
 
@@ -168,17 +188,14 @@ def build_wide_table(
     """
     admissions = admission_table(hos_register, hos_cost, personal_record, canton, code_dictionary)
     lines = line_table(prescription_detail, code_dictionary, drug_catalog, treat_item)
-    return fan_out(admissions, lines)
+    return join_prescriptions(admissions, lines)
 
 
 def _cleaned(df: DataFrame, columns: list[str]) -> DataFrame:
     in_date = parse_date_prefix("InHosDate")
     out_date = parse_date_prefix("OutHosDate")
     dt = lenient_int("DT")
-    birth_year = F.substring("CertificateCode", 7, 4).cast("int")
-    repaired_age = F.when(F.col("CertificateCode").rlike(NATIONAL_ID) & dt.isNotNull(), dt - birth_year).otherwise(
-        lenient_int("Age")
-    )
+    repaired_age = repair_age("CertificateCode", dt, "Age")
     typed = {
         "Sex": normalize_sex("Sex"),
         "Age": repaired_age,

@@ -17,7 +17,7 @@ from claimlens.operators.warehouse import (
     admission_table,
     clean_admission_rows,
     clean_claims,
-    fan_out,
+    join_prescriptions,
     line_table,
     name_diseases,
 )
@@ -54,7 +54,7 @@ def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw 30-column line table joined from the eight claim sources."""
     return _memo(spark, data_dir, "wide",
-                 lambda: fan_out(raw_admissions(spark, data_dir), raw_lines(spark, data_dir)))
+                 lambda: join_prescriptions(raw_admissions(spark, data_dir), raw_lines(spark, data_dir)))
 
 
 def claim_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,3 +103,35 @@ def split_text_lines(text: DataFrame, sep: str = ",", drop_header: bool = True)
         header = text.limit(1).withColumnRenamed("value", "header")
         df = df.join(F.broadcast(header), F.col("value") == F.col("header"), "left_anti")
     return df.select(F.split("value", sep, -1).alias("fields"))
+
+
+def split_fields(line: Column, width: int, null_token: str | None = None) -> Column:
+    """A tab-separated text line as exactly ``width`` fields, NULL-padded."""
+    return _fit(F.split(line, "\t", -1), F.lit(width), null_token)
+
+
+def ingest_directory(spark, src: str, dst: str, tolerant: bool = False,
+                     schemas: Mapping[str, list[str]] | None = None) -> dict[str, str]:
+    """Convert every delivered extract file in ``src`` into one headed CSV table
+    per source under ``dst``; the schema is chosen by the file's source name.
+
+    With ``tolerant`` lines with too many fields are skipped and the token
+    'NULL' becomes NULL. Returns the written folder of each source.
+    """
+    from claimlens.sources.files import read_text_lines, write_csv
+
+    schemas = schemas or extract_schemas()
+    text = read_text_lines(spark, src).select(
+        "source_file", source_name(F.col("source_file")).alias("table_name"),
+        _strip_cr(F.col("line")).alias("line"),
+    ).where(F.col("line") != "")
+    written = {}
+    for source, cols in schemas.items():
+        rows = text.where(F.col("table_name") == source)
+        raw = F.split(F.col("line"), "\t", -1)
+        if tolerant:
+            rows = rows.where(F.size(raw) <= len(cols))
+        fields = split_fields(F.col("line"), len(cols), "NULL" if tolerant else None)
+        table = rows.select(fields.alias("f")).select(*[F.col("f")[i].alias(c) for i, c in enumerate(cols)])
+        written[source] = write_csv(table, f"{dst.rstrip('/')}/{source}")
+    return written

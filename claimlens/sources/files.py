@@ -7,6 +7,7 @@ apart, multi-line values allowed, UTF-8. Every column is read back as text.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 CSV_OPTIONS = {
@@ -54,3 +55,22 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 def read_parquet(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     df = spark.read.parquet(path)
     return df.select(*columns) if columns else df
+
+
+def read_tsv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Headerless tab-separated text with fields named by position, all text.
+
+    No quote handling; short lines get NULL for missing fields and fields beyond
+    ``columns`` are ignored.
+    """
+    schema = StructType([StructField(c, StringType()) for c in columns])
+    return spark.read.options(sep="\t", quote="", escape="", header="false", mode="PERMISSIVE",
+                              ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
+                              nullValue="\u0001", emptyValue="").schema(schema).csv(path)
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text lines with the name of the file each came from (source_file, line)."""
+    return spark.read.text(path).select(
+        F.col("_metadata.file_name").alias("source_file"), F.col("value").alias("line")
+    )
