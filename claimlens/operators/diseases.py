@@ -115,3 +115,26 @@ def disease_matrix(admissions: DataFrame) -> DataFrame:
     return admissions.where(_named(admissions)).select(
         "HosRegisterCode", "DiseaseName", F.lit(1).cast("bigint").alias("value")
     )
+
+
+def length_of_stay_by_disease(admissions: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Length of stay per cohort, data year and normalized disease.
+
+    ``admissions`` and ``mean_days`` and ``max_days`` are exact; ``median_days``
+    and ``p90_days`` come from mergeable quantile sketches (relative rank error
+    about 1/``accuracy``), so a diagnosis carrying a large share of all
+    admissions is summarized map-side instead of being sorted in one task.
+    """
+    df = admissions.where(_named(admissions)).select(
+        cohort().alias("PersonalType"), "DT", normalize_name("DiseaseName").alias("DiseaseName"), "DaysInHos"
+    )
+    out = df.groupBy("PersonalType", "DT", "DiseaseName").agg(
+        F.count(F.lit(1)).alias("admissions"),
+        F.avg("DaysInHos").alias("mean_days"),
+        F.percentile_approx("DaysInHos", [0.5, 0.9], accuracy).alias("q"),
+        F.max("DaysInHos").alias("max_days"),
+    )
+    return out.select(
+        "PersonalType", "DT", "DiseaseName", "admissions", "mean_days",
+        F.col("q")[0].alias("median_days"), F.col("q")[1].alias("p90_days"), "max_days",
+    )

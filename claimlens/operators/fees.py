@@ -166,3 +166,27 @@ def top_drugs_by_fee(yearly: DataFrame, years: Sequence[int] = DEFAULT_YEARS, n:
         "drugName",
         F.array(*[F.col(f"fee_{y}") for y in years]).alias("drugFee"),
     ).orderBy("rank")
+
+
+def drug_class_share(lines: DataFrame, classes: Sequence[str] = DRUG_CLASSES) -> DataFrame:
+    """Each reimbursement class's part of yearly line spending per cohort.
+
+    ``fee`` is the class's FeeSum and ``share`` its fraction of the FeeSum of
+    all the cohort's lines that year (any class, uncatalogued items included).
+    One row per (personalType, year, class) with at least one line of that class.
+    """
+    grouped = lines.groupBy(cohort().alias("personalType"), F.col("DT").alias("year")).agg(
+        F.sum("FeeSum").alias("total"),
+        *[F.sum(F.when(F.col("CompRatio_Type") == c, F.col("FeeSum"))).alias(f"fee{i}") for i, c in enumerate(classes)],
+        *[F.count_if(F.col("CompRatio_Type") == c).alias(f"n{i}") for i, c in enumerate(classes)],
+    )
+    per_class = F.array(*[
+        F.struct(F.lit(c).alias("class"), F.col(f"fee{i}").alias("fee"), F.col(f"n{i}").alias("n"))
+        for i, c in enumerate(classes)
+    ])
+    rows = grouped.select("personalType", "year", "total", F.inline(per_class)).where(F.col("n") > 0)
+    return rows.select(
+        "personalType", "year", "class",
+        F.col("fee").cast(REPORT_AMOUNT).alias("fee"),
+        F.try_divide(F.col("fee").cast("double"), F.col("total").cast("double")).alias("share"),
+    )

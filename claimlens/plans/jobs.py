@@ -190,6 +190,11 @@ def drug_yearly_fee(spark: SparkSession, data_dir: str) -> DataFrame:
     return fees.drug_yearly_fee(claim_lines(spark, data_dir))
 
 
+def drug_class_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each reimbursement class in yearly line spending per cohort."""
+    return fees.drug_class_share(claim_lines(spark, data_dir))
+
+
 def top_drugs_by_fee(spark: SparkSession, data_dir: str) -> DataFrame:
     return fees.top_drugs_by_fee(fees.drug_yearly_fee(claim_lines(spark, data_dir)))
 
@@ -322,6 +327,11 @@ def disease_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return diseases.disease_growth(admissions(spark, data_dir))
 
 
+def length_of_stay_by_disease(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length-of-stay summary per cohort, year and disease."""
+    return diseases.length_of_stay_by_disease(admissions(spark, data_dir))
+
+
 def disease_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return diseases.disease_vocabulary(admissions(spark, data_dir))
 

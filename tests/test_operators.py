@@ -227,3 +227,24 @@ def test_extract_splitting_rules(spark):
     tolerant = {r["line_no"]: r for r in read_tolerant(df).collect()}
     assert set(tolerant) == {1, 2, 4}
     assert tolerant[4]["fields"] == [None, '"q"', " ", ""] + [None] * 5
+
+
+def test_length_of_stay_by_disease_against_brute_force(spark):
+    import random
+    rng = random.Random(5)
+    rows = [(f"Z{i}", "病" if i % 3 else "伤 (轻)", 2019, "17" if i % 2 else "11", rng.randint(0, 60))
+            for i in range(3000)]
+    rows += [("N1", None, 2019, "17", 4), ("N2", "0", 2019, "17", 5)]
+    adm = spark.createDataFrame(rows, "HosRegisterCode string, DiseaseName string, DT int, PersonalType string, "
+                                      "DaysInHos int")
+    got = {(r["PersonalType"], r["DiseaseName"]): r for r in diseases.length_of_stay_by_disease(adm).collect()}
+    assert len(got) == 4
+    for (cohort_id, name), r in got.items():
+        days = sorted(d for _, n, _, t, d in rows if n and n != "0" and ((t == "17") == (cohort_id == 0))
+                      and (n.split(" ")[0] == name))
+        assert r["admissions"] == len(days) and r["max_days"] == days[-1]
+        assert r["mean_days"] == pytest.approx(sum(days) / len(days))
+        for q, col in ((0.5, "median_days"), (0.9, "p90_days")):
+            below = sum(d < r[col] for d in days) / len(days)
+            at_or_below = sum(d <= r[col] for d in days) / len(days)
+            assert below - 0.01 <= q <= at_or_below + 0.01
