@@ -156,16 +156,16 @@ def join_prescriptions(admissions: DataFrame, lines: DataFrame) -> DataFrame:
     """Admissions expanded to their lines; an admission without lines keeps one
     row with NULL line columns, and lines of unknown admissions are dropped.
 
-    Admissions are first flagged against the distinct admission codes of the
-    lines (reduced map-side, so a hot admission costs one row). Lines then
-    drive an inner join, where adaptive execution can split a hot admission
-    across tasks, and unflagged admissions are added back. Both branches read
-    the same flagged admission subtree.
+    Lines drive an inner join with the admissions, where adaptive execution
+    can split a hot admission across tasks. Admissions without lines are found
+    by flagging them against the distinct admission codes of the lines
+    (reduced map-side, so a hot admission costs one row). The flag join sits
+    above the admission subplan, so both branches share that subplan.
     """
     keys = (lines.where(F.col("HosRegisterCode").isNotNull()).select("HosRegisterCode").distinct()
             .withColumn("has_lines", F.lit(True)))
+    with_lines = lines.join(admissions, "HosRegisterCode", "inner")
     flagged = admissions.join(keys, "HosRegisterCode", "left")
-    with_lines = lines.join(flagged.where(F.col("has_lines")).drop("has_lines"), "HosRegisterCode", "inner")
     without_lines = flagged.where(F.col("has_lines").isNull()).select(
         *ADMISSION_COLUMNS, *[F.lit(None).cast("string").alias(c) for c in LINE_COLUMNS]
     )
