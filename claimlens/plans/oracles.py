@@ -19,7 +19,7 @@ SHARED = "claims_tables.sql"
 STANDALONE = {
     "stay_length_strict", "legacy_extract_fix", "regression_rmse", "index_labels", "classification_score",
     "export_disease_dictionary", "classification_features", "regression_features", "index_features",
-    "ingest_extracts", "read_tolerant_extract",
+    "ingest_extracts", "read_tolerant_extract", "profile_table",
 }
 
 

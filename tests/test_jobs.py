@@ -141,3 +141,33 @@ def test_year_filter_prunes_stored_partitions(spark):
     stored = jobs.clean_claims(spark, SMALL)
     plan = stored.where(F.col("DT") == 2019)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(DT" in plan
+
+
+def test_approx_patients_within_ten_percent(spark):
+    from claimlens.operators.demography import _with_area
+
+    folder = data_dir("sf0.01")
+    approx = jobs.approx_region_patients(spark, folder)
+    exact = _with_area(admissions(spark, folder), read_table(spark, folder, "canton"), None).groupBy(
+        "CantonName", "DT").agg(F.count_distinct("CertificateCode").alias("exact"))
+    joined = approx.join(exact, [approx.CantonName.eqNullSafe(exact.CantonName), approx.DT == exact.DT])
+    rows = joined.select("patients", "exact").collect()
+    assert len(rows) == approx.count() == exact.count()
+    assert all(abs(r["patients"] - r["exact"]) <= 0.1 * r["exact"] for r in rows)
+
+
+def test_kmeans_assigns_every_admission_once(spark):
+    out = jobs.admission_kmeans(spark, SMALL)
+    feats = features.clustering_features(admissions(spark, SMALL))
+    assert out.count() == feats.count() == out.select("HosRegisterCode").distinct().count()
+    clusters = {r["cluster"] for r in out.select("cluster").distinct().collect()}
+    assert clusters and all(0 <= c < 6 for c in clusters)
+
+
+def test_parameter_sweep_shape(spark):
+    rows = jobs.parameter_sweep(spark, SMALL).collect()
+    assert len(rows) == 23
+    assert {r["sweep"] for r in rows} == {"maxDepth", "maxBins", "minInstancesPerNode", "minInfoGain"}
+    assert all(r["rmse"] > 0 and r["seconds"] > 0 for r in rows)
+    gains = [r for r in rows if r["sweep"] == "minInfoGain"]
+    assert all(r["maxDepth"] == 10 and r["maxBins"] == 100 and r["minInstancesPerNode"] == 5 for r in gains)
