@@ -107,7 +107,7 @@ def area_names(canton: DataFrame, level: str = AREA_LEVEL) -> DataFrame:
 
 def _with_area(admissions: DataFrame, canton: DataFrame, relabel: Mapping[str, str] | None) -> DataFrame:
     df = admissions.withColumn("prefix", canton_prefix("CantonCode"))
-    df = join_small(df, area_names(canton), "prefix")
+    df = join_small(df, area_names(canton), "prefix", bound=canton)
     if relabel:
         mapping = F.create_map(*[F.lit(x) for kv in relabel.items() for x in kv])
         df = df.withColumn("CantonName", F.coalesce(mapping[F.col("CantonName")], F.col("CantonName")))

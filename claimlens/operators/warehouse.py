@@ -98,17 +98,18 @@ def join_canton(df: DataFrame, canton: DataFrame) -> DataFrame:
     areas = keep_one_per_key(canton, ["CantonCode"], latest=F.col("DT").try_cast("int")).select(
         "CantonCode", "AllName"
     )
-    return join_small(df, areas, "CantonCode")
+    return join_small(df, areas, "CantonCode", bound=canton)
 
 
 def decode_dictionary(df: DataFrame, dictionary: DataFrame, dict_type: str, key: str, out: str) -> DataFrame:
     """Add ``out``, the description of code column ``key`` in one dictionary type."""
-    return join_small(df, dictionary_lookup(dictionary, dict_type, key, out), key)
+    return join_small(df, dictionary_lookup(dictionary, dict_type, key, out), key, bound=dictionary)
 
 
 def join_item_catalog(lines: DataFrame, drugs: DataFrame, treatments: DataFrame) -> DataFrame:
     """Add DrugName and CompRatio_Type of each line's ItemCode (a drug beats a treatment item)."""
-    return join_small(lines, item_lookup(drugs, treatments), "ItemCode")
+    return join_small(lines, item_lookup(drugs, treatments), "ItemCode",
+                      bound=item_catalog(drugs, treatments))
 
 
 def admission_table(
@@ -244,7 +245,7 @@ def clean_admission_rows(admissions: DataFrame) -> DataFrame:
 def name_diseases(admissions: DataFrame, disease_dict: DataFrame) -> DataFrame:
     """Add DiseaseName from the disease dictionary by exact code, NULL when unknown."""
     names = disease_dict.select("DiseaseCode", "DiseaseName")
-    return join_small(admissions, names, "DiseaseCode").select(*ADMISSION_COLUMNS, "DaysInHos", "DiseaseName")
+    return join_small(admissions, names, "DiseaseCode", bound=disease_dict).select(*ADMISSION_COLUMNS, "DaysInHos", "DiseaseName")
 
 
 def build_admissions(lines: DataFrame, disease_dict: DataFrame) -> DataFrame:

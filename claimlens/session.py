@@ -44,13 +44,18 @@ def join_small(
     on,
     how: str = "left",
     max_rows: int = BROADCAST_MAX_ROWS,
+    bound: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``big`` with a lookup table, broadcasting it only when it is small.
 
-    The size check reads at most ``max_rows + 1`` rows of the lookup, so it is
-    cheap; a lookup that has grown past the bound falls back to a shuffled join
-    that adaptive execution may still turn into a broadcast at run time.
+    The check counts at most ``max_rows + 1`` rows of ``bound`` (default: the
+    lookup itself). A lookup derived from a source table by filtering or
+    de-duplication never has more rows than that source, so passing the raw
+    source as ``bound`` proves the same limit with a plain scan. A lookup past
+    the limit falls back to a shuffled join, which adaptive execution may still
+    turn into a broadcast at run time.
     """
-    if small.limit(max_rows + 1).count() <= max_rows:
+    check = small if bound is None else bound
+    if check.limit(max_rows + 1).count() <= max_rows:
         small = F.broadcast(small)
     return big.join(small, on, how)
