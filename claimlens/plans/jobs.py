@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from claimlens.ml import classification as clf
 from claimlens.ml import clustering, features, regression
-from claimlens.operators import demography, diseases, drugs, fees, profile, quality, search
+from claimlens.operators import demography, diseases, drugs, fees, profile, quality, readmission, search
 from claimlens.operators.dedupe import dedupe_persons as dedupe_person_records
 from claimlens.operators.warehouse import WIDE_COLUMNS, item_catalog as combine_catalogs
 from claimlens.plans.claims import admissions, claim_lines, cleaned_admission_rows, raw_admissions, wide_table
@@ -332,6 +332,11 @@ def length_of_stay_by_disease(spark: SparkSession, data_dir: str) -> DataFrame:
     return diseases.length_of_stay_by_disease(admissions(spark, data_dir))
 
 
+def readmission_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """30-day readmission share per cohort and data year."""
+    return readmission.readmission_rate(admissions(spark, data_dir))
+
+
 def disease_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return diseases.disease_vocabulary(admissions(spark, data_dir))
 

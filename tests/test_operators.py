@@ -248,3 +248,36 @@ def test_length_of_stay_by_disease_against_brute_force(spark):
             below = sum(d < r[col] for d in days) / len(days)
             at_or_below = sum(d <= r[col] for d in days) / len(days)
             assert below - 0.01 <= q <= at_or_below + 0.01
+
+
+def test_next_admission_across_range_partitions(spark):
+    import datetime as dt
+    from claimlens.operators.readmission import next_admission, readmission_rate
+
+    # A hot patient with many stays, plus ordinary patients and an unknown ID.
+    rows = [("HOT", f"H{i:03d}", dt.date(2019, 1, 1) + dt.timedelta(days=3 * i),
+             dt.date(2019, 1, 2) + dt.timedelta(days=3 * i)) for i in range(60)]
+    rows += [("P1", "A1", dt.date(2019, 1, 1), dt.date(2019, 1, 5)), ("P1", "A2", dt.date(2019, 2, 20),
+                                                                        dt.date(2019, 2, 21)),
+             ("P2", "B1", dt.date(2019, 3, 1), dt.date(2019, 3, 2)), ("P2", "B0", dt.date(2019, 3, 1),
+                                                                        dt.date(2019, 3, 3)),
+             ("0", "U1", dt.date(2019, 1, 1), dt.date(2019, 1, 2))]
+    adm = spark.createDataFrame(rows, "CertificateCode string, HosRegisterCode string, InHosDate date, "
+                                      "OutHosDate date").withColumn("PersonalType", F.lit("17")).withColumn(
+        "DT", F.lit(2019))
+    expected = {}
+    by_patient = {}
+    for r in rows:
+        if r[0] != "0":
+            by_patient.setdefault(r[0], []).append(r)
+    for stays in by_patient.values():
+        stays.sort(key=lambda r: (r[2], r[1]))
+        for a, b in zip(stays, stays[1:] + [None]):
+            expected[a[1]] = (b[1], b[2]) if b else (None, None)
+    for parts in (1, 4, 13):
+        got = {r["HosRegisterCode"]: (r["next_code"], r["next_in"]) for r in next_admission(adm, parts).collect()}
+        assert got == expected
+    rate = readmission_rate(adm, partitions=5).first()
+    readmitted = sum(1 for code, (nc, ni) in expected.items() if ni is not None and
+                     0 <= (ni - [r[3] for r in rows if r[1] == code][0]).days <= 30)
+    assert rate["admissions"] == len(expected) and rate["readmitted"] == readmitted
