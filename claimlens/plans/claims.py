@@ -7,6 +7,11 @@ action still reads the sources.
 
 Admission reports read ``admissions``, which is cleaned at admission grain
 before any fan-out to prescription lines; line reports read ``claim_lines``.
+
+When the session names a warehouse folder (``claimlens.warehouse.dir``) that
+holds a finished refresh of the stored tables, the wide, line and admission
+tables are read from it instead of being rebuilt from the sources: reports
+then skip the joins, and year filters prune the year partitions of the lines.
 """
 
 from __future__ import annotations
@@ -14,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.operators.warehouse import (
+    ADMISSION_COLUMNS,
+    WIDE_COLUMNS,
     admission_table,
     clean_admission_rows,
     clean_claims,
@@ -21,13 +28,29 @@ from claimlens.operators.warehouse import (
     line_table,
     name_diseases,
 )
+from claimlens.sources.files import read_csv, read_parquet
 from claimlens.sources.tables import read_table
 
+WAREHOUSE_SETTING = "claimlens.warehouse.dir"
+
 _PLANS: dict[tuple, DataFrame] = {}
 
 
+def stored_table(spark: SparkSession, name: str) -> str | None:
+    """Path of a finished stored table of the session's warehouse folder, if any."""
+    root = spark.conf.get(WAREHOUSE_SETTING, None)
+    if not root:
+        return None
+    path = f"{root.rstrip('/')}/{name}"
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return path if fs.exists(marker) else None
+
+
 def _memo(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
-    key = (spark.sparkContext.applicationId, id(spark), data_dir.rstrip("/"), name)
+    key = (spark.sparkContext.applicationId, id(spark), data_dir.rstrip("/"), name,
+           spark.conf.get(WAREHOUSE_SETTING, None))
     if key not in _PLANS:
         _PLANS[key] = build()
     return _PLANS[key]
@@ -53,22 +76,42 @@ def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw 30-column line table joined from the eight claim sources."""
-    return _memo(spark, data_dir, "wide",
-                 lambda: join_prescriptions(raw_admissions(spark, data_dir), raw_lines(spark, data_dir)))
+    def build():
+        stored = stored_table(spark, "wide")
+        if stored:
+            return read_csv(spark, stored, WIDE_COLUMNS)
+        return join_prescriptions(raw_admissions(spark, data_dir), raw_lines(spark, data_dir))
+
+    return _memo(spark, data_dir, "wide", build)
 
 
 def claim_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned, typed prescription lines."""
-    return _memo(spark, data_dir, "lines", lambda: clean_claims(wide_table(spark, data_dir)))
+    def build():
+        stored = stored_table(spark, "lines")
+        if stored:
+            return read_parquet(spark, stored).select(*WIDE_COLUMNS, "DaysInHos")
+        return clean_claims(wide_table(spark, data_dir))
+
+    return _memo(spark, data_dir, "lines", build)
 
 
 def cleaned_admission_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned admission-level rows (17 columns and DaysInHos), one per admission."""
-    return _memo(spark, data_dir, "cleaned_admissions",
-                 lambda: clean_admission_rows(raw_admissions(spark, data_dir)))
+    def build():
+        if stored_table(spark, "admissions"):
+            return admissions(spark, data_dir).select(*ADMISSION_COLUMNS, "DaysInHos")
+        return clean_admission_rows(raw_admissions(spark, data_dir))
+
+    return _memo(spark, data_dir, "cleaned_admissions", build)
 
 
 def admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cleaned row per admission, with its disease name."""
-    return _memo(spark, data_dir, "admissions", lambda: name_diseases(
-        cleaned_admission_rows(spark, data_dir), _t(spark, data_dir, "disease_dict")))
+    def build():
+        stored = stored_table(spark, "admissions")
+        if stored:
+            return read_parquet(spark, stored).select(*ADMISSION_COLUMNS, "DaysInHos", "DiseaseName")
+        return name_diseases(cleaned_admission_rows(spark, data_dir), _t(spark, data_dir, "disease_dict"))
+
+    return _memo(spark, data_dir, "admissions", build)

@@ -171,3 +171,21 @@ def test_parameter_sweep_shape(spark):
     assert all(r["rmse"] > 0 and r["seconds"] > 0 for r in rows)
     gains = [r for r in rows if r["sweep"] == "minInfoGain"]
     assert all(r["maxDepth"] == 10 and r["maxBins"] == 100 and r["minInstancesPerNode"] == 5 for r in gains)
+
+
+def test_reports_read_a_finished_warehouse(spark):
+    folder = data_dir("sf0.001")
+    expected = {n: getattr(jobs, n)(spark, folder).collect()
+                for n in ("drug_monthly_quantity", "yearly_reimbursement", "age_pyramid", "audit_claims")}
+    out = tempfile.mkdtemp(prefix="run-wh-")
+    refresh_warehouse(spark, folder, out)
+    spark.conf.set("claimlens.warehouse.dir", out)
+    try:
+        lines = claim_lines(spark, folder)
+        assert "FileScan parquet" in lines._jdf.queryExecution().executedPlan().toString()
+        for name, rows in expected.items():
+            assert same_multiset(getattr(jobs, name)(spark, folder).collect(), rows)
+        pruned = lines.where(F.col("DT") == 2019)._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(DT" in pruned
+    finally:
+        spark.conf.unset("claimlens.warehouse.dir")
