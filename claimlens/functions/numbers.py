@@ -67,10 +67,11 @@ def age_band_label(band) -> Column:
     return F.element_at(labels, _col(band) + 1)
 
 
-def month_series(amount, month, scale: int = 2) -> list[Column]:
-    """Twelve conditional sums of ``amount``, one per month 1..12, as aggregate columns."""
+def month_series(amount, month, prefix: str = "m") -> list[Column]:
+    """Twelve conditional sums of ``amount``, one per month 1..12 (0 when a month
+    has no rows), as aggregate columns named <prefix>1 .. <prefix>12."""
     amount, month = _col(amount), _col(month)
-    return [F.coalesce(F.sum(F.when(month == m, amount)), F.lit(0)).alias(f"m{m}") for m in range(1, 13)]
+    return [F.coalesce(F.sum(F.when(month == m, amount)), F.lit(0)).alias(f"{prefix}{m}") for m in range(1, 13)]
 
 
 def json_int_array(c) -> Column:

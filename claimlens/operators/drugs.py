@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlens.functions import clamp_quantity, cohort, normalize_name, register_month
+from claimlens.functions import clamp_quantity, cohort, month_series, normalize_name, register_month
 
 MONTHS = [f"m{m}" for m in range(1, 13)]
 REPORT_COLUMNS = ["drugName", *MONTHS, "year", "type", "drugType", "sum"]
@@ -40,10 +40,7 @@ def drug_monthly_quantity(lines: DataFrame, year: int | None = None, drug_class:
         cohort().alias("type"),
         F.col("CompRatio_Type").alias("drugType"),
     ).where(F.col("drugName") != "0")
-    grouped = df.groupBy("type", "year", "drugType", "drugName").agg(
-        *[F.coalesce(F.sum(F.when(F.col("month") == m, F.col("qty"))), F.lit(0)).cast("bigint").alias(f"m{m}")
-          for m in range(1, 13)]
-    )
+    grouped = df.groupBy("type", "year", "drugType", "drugName").agg(*month_series("qty", "month"))
     total = F.col("m1")
     for m in MONTHS[1:]:
         total = total + F.col(m)

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlens.functions import cohort, normalize_name, register_month
+from claimlens.functions import cohort, month_series, normalize_name, register_month
 from claimlens.operators.warehouse import admission_fees
 
 REPORT_AMOUNT = "decimal(18,2)"
@@ -30,10 +30,7 @@ def _months(df: DataFrame) -> DataFrame:
 
 
 def _monthly_sums(measure: str, prefix: str) -> list:
-    return [
-        F.coalesce(F.sum(F.when(F.col("month") == m, F.col(measure))), F.lit(0)).alias(f"{prefix}{m}")
-        for m in range(1, 13)
-    ]
+    return month_series(measure, "month", prefix)
 
 
 def yearly_reimbursement(lines: DataFrame) -> DataFrame:

@@ -62,3 +62,16 @@ def test_settlement_totals_keep_latest_settlement(spark):
         GROUP BY DT""").fetchall()
     assert same_multiset(got, expected)
     assert kept.count() == kept.select("HosRegisterCode").distinct().count()
+
+
+def test_compaction_keeps_one_current_row_per_admission(spark):
+    folder = data_dir("sf0.001")
+    root = tempfile.mkdtemp(prefix="run-stream-")
+    stream = stream_settlements.settlement_stream(spark, folder, "hos_cost.parquet")
+    stream_settlements.start_settlement_upsert(stream, f"{root}/log", f"{root}/checkpoint").awaitTermination()
+    snapshot = stream_settlements.compact_settlements(spark, f"{root}/log", f"{root}/snapshot")
+    compacted = spark.read.parquet(snapshot)
+    current = stream_settlements.read_settlements(spark, f"{root}/log")
+    assert same_multiset(compacted.collect(), current.collect())
+    keys = read_table(spark, folder, "hos_cost").select("HosRegisterCode").distinct().count()
+    assert compacted.count() == keys
