@@ -18,28 +18,38 @@ from claimlens.operators.warehouse import ADMISSION_COLUMNS, NATIONAL_ID
 PLACEHOLDER_DISEASE = "66666"
 
 
-def audit_claims(wide: DataFrame) -> DataFrame:
-    """Count admissions of the raw wide table that break each cleaning rule.
+AUDIT_RULES = ["null_discharge", "bad_stay", "code_66666", "age_mismatch"]
 
-    Columns: null_discharge, bad_stay (stay not computable or negative),
-    code_66666 and age_mismatch (age disagreeing with a valid ID). An admission
-    can count in several columns. Accepts the wide table or raw admission rows
-    (the same admissions); runs as one aggregation at admission grain.
-    """
+
+def audit_flags(wide: DataFrame) -> DataFrame:
+    """One row per admission of the raw wide table (or raw admission rows) with
+    a boolean column per cleaning rule it breaks: null_discharge, bad_stay
+    (stay not computable or negative), code_66666 and age_mismatch (age
+    disagreeing with a valid ID). Filter on a flag to list the offending rows."""
     adm = wide.select(*ADMISSION_COLUMNS).distinct()
     stay = length_of_stay("InHosDate", "OutHosDate")
     dt = F.col("DT").try_cast("int")
     age = lenient_int("Age")
     id_age = dt - F.substring("CertificateCode", 7, 4).cast("int")
     mismatch = F.col("CertificateCode").rlike(NATIONAL_ID) & dt.isNotNull() & (age.isNull() | (age != id_age))
-    return adm.agg(
-        F.count_if(F.col("OutHosDate").isNull()).alias("null_discharge"),
-        F.count_if(F.col("OutHosDate").isNotNull() & (stay.isNull() | (stay < 0))).alias("bad_stay"),
-        F.count_if(F.substring("DiseaseCode", 1, 5) == PLACEHOLDER_DISEASE).alias("code_66666"),
-        F.count_if(mismatch).alias("age_mismatch"),
+    return adm.select(
+        *ADMISSION_COLUMNS,
+        F.col("OutHosDate").isNull().alias("null_discharge"),
+        (F.col("OutHosDate").isNotNull() & (stay.isNull() | (stay < 0))).alias("bad_stay"),
+        F.coalesce(F.substring("DiseaseCode", 1, 5) == PLACEHOLDER_DISEASE, F.lit(False)).alias("code_66666"),
+        F.coalesce(mismatch, F.lit(False)).alias("age_mismatch"),
     )
 
 
+def audit_claims(wide: DataFrame) -> DataFrame:
+    """Count admissions that break each cleaning rule (see ``audit_flags``).
+
+    An admission can count in several columns. Accepts the wide table or raw
+    admission rows (the same admissions); runs as one aggregation.
+    """
+    return audit_flags(wide).agg(*[F.count_if(F.col(r)).alias(r) for r in AUDIT_RULES])
+
+
 def _invalid_line() -> F.Column:
     return (F.col("DiseaseCode") == PLACEHOLDER_DISEASE) | (F.col("DaysInHos") < 0)
 

@@ -281,3 +281,19 @@ def test_next_admission_across_range_partitions(spark):
     readmitted = sum(1 for code, (nc, ni) in expected.items() if ni is not None and
                      0 <= (ni - [r[3] for r in rows if r[1] == code][0]).days <= 30)
     assert rate["admissions"] == len(expected) and rate["readmitted"] == readmitted
+
+
+def test_audit_flags_list_offending_admissions(spark):
+    from claimlens.operators.quality import audit_claims, audit_flags
+
+    rows = [wide_row(HosRegisterCode="A", OutHosDate=None),
+            wide_row(HosRegisterCode="B", OutHosDate="2017-02-01 00:00:00"),
+            wide_row(HosRegisterCode="C", DiseaseCode="66666.0"),
+            wide_row(HosRegisterCode="D", CertificateCode="99000019500000001X", Age="60"),
+            wide_row(HosRegisterCode="E", CertificateCode="99000019500000001X", Age="67"),
+            wide_row(HosRegisterCode="E", CertificateCode="99000019500000001X", Age="67", ItemCode="x")]
+    flags = {r["HosRegisterCode"]: r for r in audit_flags(wide_df(spark, rows)).collect()}
+    assert flags["A"]["null_discharge"] and not flags["A"]["bad_stay"]
+    assert flags["B"]["bad_stay"] and flags["C"]["code_66666"] and flags["D"]["age_mismatch"]
+    assert not any(flags["E"][r] for r in ("null_discharge", "bad_stay", "code_66666", "age_mismatch"))
+    assert tuple(audit_claims(wide_df(spark, rows)).first()) == (1, 1, 1, 1)
