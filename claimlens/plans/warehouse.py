@@ -1,10 +1,10 @@
 """The staged claims warehouse job: raw sources to stored wide, line and admission tables.
 
 Each stage reads only what the previous stage wrote, so the lineage is cut at
-every stored table. A stage whose output already carries Spark's ``_SUCCESS``
-marker is skipped when ``resume`` is on, so a job stopped part-way restarts at
-the first unfinished stage; every write overwrites its folder, so a rerun never
-appends duplicates.
+every stored table. With ``resume`` on, leading stages whose output already
+carries Spark's ``_SUCCESS`` marker are skipped, so a job stopped part-way
+restarts at the first unfinished stage, and every stage after it runs again.
+Every write overwrites its folder, so a rerun never appends duplicates.
 """
 
 from __future__ import annotations
@@ -40,13 +40,17 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, out_dir: str, resume:
                       wide_files: int | None = None) -> dict[str, str]:
     """Run ingest-to-admissions and return the stored table paths."""
     paths = stored_paths(out_dir)
-    if not (resume and _done(spark, paths["wide"])):
+    # Once a stage runs, every later stage runs too, since its input changed.
+    rebuilt = not resume
+    if rebuilt or not _done(spark, paths["wide"]):
         wide = build_wide_table(*[read_table(spark, data_dir, t) for t in CLAIM_TABLES])
         write_csv(wide, paths["wide"], wide_files)
-    if not (resume and _done(spark, paths["lines"])):
+        rebuilt = True
+    if rebuilt or not _done(spark, paths["lines"]):
         lines = clean_claims(read_csv(spark, paths["wide"], WIDE_COLUMNS))
         write_parquet(lines, paths["lines"], partition_by=["DT"])
-    if not (resume and _done(spark, paths["admissions"])):
+        rebuilt = True
+    if rebuilt or not _done(spark, paths["admissions"]):
         admissions = build_admissions(read_lines(spark, paths["lines"]), read_table(spark, data_dir, "disease_dict"))
         write_parquet(admissions, paths["admissions"])
     return paths
