@@ -117,6 +117,14 @@ def disease_matrix(admissions: DataFrame) -> DataFrame:
     )
 
 
+def disease_matrix_wide(matrix: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """The long indicator matrix pivoted to one column per disease name, absent cells 0.
+
+    ``vocabulary`` bounds the width and must be supplied by the caller.
+    """
+    return matrix.groupBy("HosRegisterCode").pivot("DiseaseName", vocabulary).agg(F.first("value")).fillna(0)
+
+
 def length_of_stay_by_disease(admissions: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Length of stay per cohort, data year and normalized disease.
 

@@ -297,3 +297,15 @@ def test_audit_flags_list_offending_admissions(spark):
     assert flags["B"]["bad_stay"] and flags["C"]["code_66666"] and flags["D"]["age_mismatch"]
     assert not any(flags["E"][r] for r in ("null_discharge", "bad_stay", "code_66666", "age_mismatch"))
     assert tuple(audit_claims(wide_df(spark, rows)).first()) == (1, 1, 1, 1)
+
+
+def test_wide_matrices_hold_the_long_values(spark):
+    long_drugs = spark.createDataFrame([("Z1", "a", 3), ("Z1", "b", -1), ("Z2", "a", 2)],
+                                       "HosRegisterCode string, drugName string, quantity bigint")
+    wide = {r["HosRegisterCode"]: r for r in drugs.drug_matrix_wide(long_drugs, ["a", "b", "c"]).collect()}
+    assert (wide["Z1"]["a"], wide["Z1"]["b"], wide["Z1"]["c"]) == (3, -1, 0)
+    assert (wide["Z2"]["a"], wide["Z2"]["b"]) == (2, 0)
+    long_dis = spark.createDataFrame([("Z1", "x", 1), ("Z2", "y", 1)], "HosRegisterCode string, DiseaseName string, "
+                                                                       "value bigint")
+    wide = {r["HosRegisterCode"]: r for r in diseases.disease_matrix_wide(long_dis, ["x", "y"]).collect()}
+    assert (wide["Z1"]["x"], wide["Z1"]["y"], wide["Z2"]["x"], wide["Z2"]["y"]) == (1, 0, 0, 1)
