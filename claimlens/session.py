@@ -14,21 +14,24 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
+SHARED_SETTING = "claimlens.shared.dir"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Folder for intermediate and output tables shared by all executors.
 
     Uses ``spark.checkpoint.dir`` from the session. Only a local-mode session
-    without that setting gets a fresh folder of its own, which is then also
-    registered as the checkpoint folder; a cluster session must name one.
+    without that setting gets a fresh folder of its own, remembered under
+    ``claimlens.shared.dir`` and registered as the checkpoint folder; a cluster
+    session must name a shared one.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get(SHARED_SETTING, None) or spark.conf.get("spark.checkpoint.dir", None)
     if path:
         return path.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     path = tempfile.mkdtemp(prefix="claimlens-")
-    spark.conf.set("spark.checkpoint.dir", path)
+    spark.conf.set(SHARED_SETTING, path)
     spark.sparkContext.setCheckpointDir(os.path.join(path, "checkpoints"))
     return path
 

@@ -189,3 +189,35 @@ def test_reports_read_a_finished_warehouse(spark):
         assert "PartitionFilters: [isnotnull(DT" in pruned
     finally:
         spark.conf.unset("claimlens.warehouse.dir")
+
+
+def test_local_session_without_checkpoint_setting_gets_its_own_folder(spark):
+    from claimlens import session as claim_session
+
+    class NoCheckpointConf:
+        def __init__(self, conf):
+            self.conf = conf
+
+        def get(self, key, default=None):
+            return None if key == "spark.checkpoint.dir" else self.conf.get(key, default)
+
+        def set(self, key, value):
+            self.conf.set(key, value)
+
+    class LocalSession:
+        def __init__(self, real):
+            self.conf = NoCheckpointConf(real.conf)
+            self.sparkContext = real.sparkContext
+
+    before = spark.conf.get(claim_session.SHARED_SETTING, None)
+    try:
+        spark.conf.unset(claim_session.SHARED_SETTING)
+        fake = LocalSession(spark)
+        first = claim_session.shared_dir(fake)
+        assert first == claim_session.shared_dir(fake) and "claimlens-" in first
+        assert spark.sparkContext.getCheckpointDir().startswith("file:" + first)
+    finally:
+        if before:
+            spark.conf.set(claim_session.SHARED_SETTING, before)
+        else:
+            spark.conf.unset(claim_session.SHARED_SETTING)
