@@ -78,3 +78,31 @@ def test_basic_operators(spark):
     assert projected.columns == ["k", "year"] and basic.preview(df, 2).count() == 2
     assert basic.project_columns(df, drop=["DT"]).columns == ["k", "PersonalType", "DiseaseCode", "DaysInHos"]
     assert df.select(F.lit(1)).count() == 3
+
+
+def test_text_lines_drop_every_header_copy(spark):
+    from claimlens.ml.features import regression_features_from_text
+    from claimlens.sources.extracts import split_text_lines
+
+    folder = tempfile.mkdtemp(prefix="run-text-")
+    columns = ["instant", "mnth", "hr", "holiday", "weekday", "workingday", "weathersit", "temp", "atemp", "hum",
+               "windspeed", "cnt"]
+    header = ",".join(columns)
+    for part, rows in enumerate([["1,1,0,0,6,0,1,0.2,0.3,0.8,0.0,16"], ["2,1,1,0,6,0,1,0.2,0.3,0.8,0.1,40"]]):
+        with open(os.path.join(folder, f"part-{part}.csv"), "w", encoding="utf-8") as fh:
+            fh.write("\n".join([header, *rows]) + "\n")
+    got = regression_features_from_text(spark.read.text(folder), columns).orderBy("instant").collect()
+    assert [(r["instant"], r["label"]) for r in got] == [(1, 16.0), (2, 40.0)]
+    assert got[1]["features"] == [1.0, 1.0, 0.0, 6.0, 0.0, 1.0, 0.2, 0.3, 0.8, 0.1]
+    text = spark.createDataFrame([("h,x",), ("a,b",), ("h,x",)], "value string").coalesce(1)
+    assert [r["fields"] for r in split_text_lines(text).collect()] == [["a", "b"]]
+    lines = files.read_text_lines(spark, folder)
+    assert {r["source_file"] for r in lines.collect()} == {"part-0.csv", "part-1.csv"}
+
+
+def test_label_index_ties_go_to_label_text(spark):
+    from claimlens.ml.features import index_labels
+
+    df = spark.createDataFrame([("b",), ("a",), ("c",), ("c",), ("b",), ("a",), ("c",)], "species string")
+    got = {r["label"]: (r["label_index"], r["count"]) for r in index_labels(df).collect()}
+    assert got == {"c": (0.0, 3), "a": (1.0, 2), "b": (2.0, 2)}
