@@ -17,6 +17,15 @@ from pyspark.sql.streaming import StreamingQuery
 from claimlens.sources.extracts import split_extract_lines
 
 LINE_SCHEMA = "source_file string, line_no bigint, line string"
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off-heap, spills to local disk), for
+    de-duplication or per-key state too large for executor memory. Applies to
+    queries started afterwards; a checkpoint keeps the provider it began with."""
+    spark.conf.set(STATE_STORE_SETTING, ROCKSDB_PROVIDER)
 
 
 def extract_line_stream(spark: SparkSession, folder: str, file_pattern: str | None = None,
@@ -42,12 +51,15 @@ def _writer(target: str):
 
 
 def start_extract_ingest(lines: DataFrame, target: str, checkpoint: str, available_now: bool = True,
-                         processing_time: str | None = None) -> StreamingQuery:
+                         processing_time: str | None = None, rocksdb: bool = False) -> StreamingQuery:
     """Start the ingest of a stream of extract lines into ``target``.
 
     Progress and de-duplication state live in ``checkpoint``; restarting with
-    the same checkpoint resumes where the last committed batch ended.
+    the same checkpoint resumes where the last committed batch ended. With
+    ``rocksdb`` the state store is switched to RocksDB first.
     """
+    if rocksdb:
+        use_rocksdb_state(lines.sparkSession)
     parsed = split_extract_lines(lines)
     writer = parsed.writeStream.foreachBatch(_writer(target)).option("checkpointLocation", checkpoint)
     if available_now:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimlens.sources.tables import SOURCE_COLUMNS
+from claimlens.streaming.extracts import use_rocksdb_state
 
 COST_COLUMNS = SOURCE_COLUMNS["hos_cost"]
 COST_SCHEMA = ", ".join(f"{c} string" for c in COST_COLUMNS)
@@ -46,8 +47,13 @@ def settlement_stream(spark: SparkSession, folder: str, file_pattern: str | None
 
 
 def start_settlement_upsert(costs: DataFrame, target: str, checkpoint: str,
-                            available_now: bool = True) -> StreamingQuery:
-    """Maintain the latest settlement per admission from a stream into ``target``."""
+                            available_now: bool = True, rocksdb: bool = False) -> StreamingQuery:
+    """Maintain the latest settlement per admission from a stream into ``target``.
+
+    With ``rocksdb`` the per-admission state is kept in the RocksDB state store.
+    """
+    if rocksdb:
+        use_rocksdb_state(costs.sparkSession)
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -75,3 +75,18 @@ def test_compaction_keeps_one_current_row_per_admission(spark):
     assert same_multiset(compacted.collect(), current.collect())
     keys = read_table(spark, folder, "hos_cost").select("HosRegisterCode").distinct().count()
     assert compacted.count() == keys
+
+
+def test_ingest_with_rocksdb_state(spark):
+    lines = read_table(spark, data_dir("sf0.001"), "extract_lines")
+    root = tempfile.mkdtemp(prefix="run-stream-")
+    lines.write.parquet(f"{root}/in")
+    before = spark.conf.get(stream_extracts.STATE_STORE_SETTING)
+    try:
+        stream = stream_extracts.extract_line_stream(spark, f"{root}/in")
+        stream_extracts.start_extract_ingest(stream, f"{root}/t", f"{root}/c", rocksdb=True).awaitTermination()
+        assert spark.conf.get(stream_extracts.STATE_STORE_SETTING) == stream_extracts.ROCKSDB_PROVIDER
+        got = stream_extracts.read_ingested(spark, f"{root}/t").collect()
+        assert same_multiset(got, split_extract_lines(lines).collect())
+    finally:
+        spark.conf.set(stream_extracts.STATE_STORE_SETTING, before)
