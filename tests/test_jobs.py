@@ -221,3 +221,8 @@ def test_local_session_without_checkpoint_setting_gets_its_own_folder(spark):
             spark.conf.set(claim_session.SHARED_SETTING, before)
         else:
             spark.conf.unset(claim_session.SHARED_SETTING)
+
+
+def test_top_n_is_limited_before_the_shuffle(spark):
+    plan = jobs.top_drugs_cohort_compare(spark, SMALL)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
