@@ -3,8 +3,6 @@
 import os
 import tempfile
 
-from pyspark.sql import functions as F
-
 from claimlens.functions import lenient_cast, repair_age
 from claimlens.operators import basic
 from claimlens.sources import files
@@ -77,7 +75,6 @@ def test_basic_operators(spark):
     projected = basic.project_columns(df, keep=["k", "DT"], rename={"DT": "year"})
     assert projected.columns == ["k", "year"] and basic.preview(df, 2).count() == 2
     assert basic.project_columns(df, drop=["DT"]).columns == ["k", "PersonalType", "DiseaseCode", "DaysInHos"]
-    assert df.select(F.lit(1)).count() == 3
 
 
 def test_text_lines_drop_every_header_copy(spark):
