@@ -175,18 +175,22 @@ def yearly_allowed_comp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_monthly_fee(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly total, reimbursable and non-reimbursable line amounts per cohort, year and drug class."""
     return fees.class_monthly_fee(claim_lines(spark, data_dir))
 
 
 def admission_monthly_fee(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly admission totals and reimbursements per cohort and year, as rounded 12-month lists."""
     return fees.admission_monthly_fee(cleaned_admission_rows(spark, data_dir))
 
 
 def item_monthly_fee(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly spending per cohort, year, class and raw item name, largest yearly total first."""
     return fees.item_monthly_fee(claim_lines(spark, data_dir))
 
 
 def drug_yearly_fee(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly spending of the registered-poor cohort per normalized drug, lines truncated to whole units."""
     return fees.drug_yearly_fee(claim_lines(spark, data_dir))
 
 
@@ -196,6 +200,7 @@ def drug_class_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_drugs_by_fee(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty drugs the registered-poor cohort spent most on in the last year, with yearly lists."""
     return fees.top_drugs_by_fee(fees.drug_yearly_fee(claim_lines(spark, data_dir)))
 
 
@@ -203,14 +208,17 @@ def top_drugs_by_fee(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drug_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct normalized names of catalogued items on the cleaned lines."""
     return drugs.drug_vocabulary(claim_lines(spark, data_dir))
 
 
 def drug_monthly_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly drug quantities per cohort, year and class, returns clamped to zero."""
     return drugs.drug_monthly_quantity(claim_lines(spark, data_dir))
 
 
 def top_drugs_cohort_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered-poor cohort's top drugs per year and class, each paired with the other cohort."""
     return drugs.top_drugs_cohort_compare(drugs.drug_monthly_quantity(claim_lines(spark, data_dir)))
 
 
@@ -246,6 +254,7 @@ def top_rows_per_drug_year(spark: SparkSession, data_dir: str, type_id: int = 0,
 
 
 def drug_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admission-by-drug quantity matrix in long form (returns not clamped)."""
     return drugs.drug_matrix(claim_lines(spark, data_dir))
 
 
@@ -277,14 +286,17 @@ def admission_items(spark: SparkSession, data_dir: str, code: str | None = None)
 
 
 def age_sex_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admissions by cohort, year and exact age, split into male and female counts."""
     return demography.age_sex_counts(admissions(spark, data_dir))
 
 
 def age_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-year age bands per cohort and year with male counts negated, empty bands zero."""
     return demography.age_pyramid(admissions(spark, data_dir))
 
 
 def age_bands_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered-poor admissions per year and sex value in ten age-band columns, oldest first."""
     return demography.age_bands_by_sex(admissions(spark, data_dir))
 
 
@@ -297,14 +309,17 @@ def age_histogram_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered-poor admissions per township-level area and year, ordered by the last year."""
     return demography.region_distribution(admissions(spark, data_dir), read_table(spark, data_dir, "canton"))
 
 
 def region_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals of the region report: each yearly column summed over all areas."""
     return demography.region_report_totals(region_distribution(spark, data_dir))
 
 
 def approx_region_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct patients per township-level area and year, all cohorts (HyperLogLog)."""
     return demography.approx_region_patients(admissions(spark, data_dir), read_table(spark, data_dir, "canton"))
 
 
@@ -312,18 +327,22 @@ def approx_region_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def disease_counts_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, sex, cohort and age band, diseases with admission counts, most frequent first."""
     return diseases.disease_counts_by_age(admissions(spark, data_dir))
 
 
 def disease_selfpay_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, sex, cohort and age band, diseases with self-paid amounts, largest first."""
     return diseases.disease_selfpay_by_age(admissions(spark, data_dir))
 
 
 def top_diseases_per_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent diseases of each year, sex, cohort and age band."""
     return diseases.top_diseases_per_band(diseases.disease_counts_by_age(admissions(spark, data_dir)))
 
 
 def disease_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admissions per disease and cohort over three years with growth rates, highest average first."""
     return diseases.disease_growth(admissions(spark, data_dir))
 
 
@@ -338,10 +357,12 @@ def readmission_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def disease_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raw disease names carried by admissions."""
     return diseases.disease_vocabulary(admissions(spark, data_dir))
 
 
 def disease_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admission-by-disease indicator matrix in long form."""
     return diseases.disease_matrix(admissions(spark, data_dir))
 
 
@@ -384,15 +405,18 @@ def frequent_name(adm: DataFrame) -> str:
 
 
 def search_admissions(spark: SparkSession, data_dir: str, by: str = "name", value: str | None = None) -> DataFrame:
+    """Admissions matching a patient name, ID number or admission code exactly."""
     adm = admissions(spark, data_dir)
     return search.search_admissions(adm, by, value if value is not None else frequent_name(adm))
 
 
 def paginate_search(spark: SparkSession, data_dir: str, page: int = 1, limit: int = 20) -> DataFrame:
+    """One stable page of admission search results with row positions."""
     return search.paginate(search_admissions(spark, data_dir), page, limit)
 
 
 def patient_history(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
+    """The first matching admissions grouped per patient, with visit count and dated visit list."""
     return search.patient_history(search_admissions(spark, data_dir), limit)
 
 
@@ -429,10 +453,12 @@ def regression_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded 7:1:2 train, validation and test assignment per hourly row, independent of partitioning."""
     return features.split_dataset(read_table(spark, data_dir, "hourly_usage"))
 
 
 def demand_tree_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regression tree on hourly rental features; validation error against a constant predictor."""
     return regression.demand_tree_regression(_hourly(spark, data_dir))
 
 
@@ -443,30 +469,37 @@ def regression_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation error and time of regression trees varying one setting at a time (23 fits)."""
     return regression.parameter_sweep(_hourly(spark, data_dir))
 
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation error of every combination of four tree settings (300 fits), best one marked."""
     return regression.grid_search(_hourly(spark, data_dir))
 
 
 def classification_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flower measurements as four-number feature vectors with the species label."""
     return _flowers(spark, data_dir)
 
 
 def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Species-to-index mapping by descending frequency, with counts."""
     return features.index_labels(read_table(spark, data_dir, "flower_samples"))
 
 
 def index_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature position, distinct values and whether it is treated as categorical."""
     return features.index_features(_flowers(spark, data_dir))
 
 
 def logistic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out predictions of an elastic-net multinomial logistic regression on flowers."""
     return clf.logistic_classifier(_flowers(spark, data_dir)).predictions
 
 
 def tree_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out predictions of a Gini decision-tree classifier on flowers."""
     return clf.tree_classifier(_flowers(spark, data_dir)).predictions
 
 
@@ -484,14 +517,17 @@ def classification_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficient matrix, intercepts and shape of the fitted logistic model, as rows."""
     return clf.logistic_coefficients(clf.logistic_classifier(_flowers(spark, data_dir)))
 
 
 def tree_description(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Depth, node count and split rules of the fitted classification tree."""
     return clf.tree_description(clf.tree_classifier(_flowers(spark, data_dir)))
 
 
 def admission_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """K-means cluster of each admission by disease, sex, age and total fee."""
     return clustering.admission_kmeans(features.clustering_features(admissions(spark, data_dir)))
 
 
