@@ -226,3 +226,16 @@ def test_local_session_without_checkpoint_setting_gets_its_own_folder(spark):
 def test_top_n_is_limited_before_the_shuffle(spark):
     plan = jobs.top_drugs_cohort_compare(spark, SMALL)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_disease_lookup_of_unknown_slice_is_empty(spark):
+    assert jobs.disease_report_lookup(spark, SMALL, dt=1999, sex="男", person_type=0).count() == 0
+    found = jobs.disease_report_lookup(spark, SMALL, dt=2019, sex="女", person_type=1).collect()
+    assert len(found) == 10 and {r["Sex"] for r in found} == {"女"}
+
+
+def test_drug_report_readback_slices(spark):
+    whole = jobs.drug_report_readback(spark, SMALL).collect()
+    sliced = jobs.drug_report_readback(spark, SMALL, year=2019, type_id=1, drug_type="乙类").collect()
+    expected = [r for r in whole if r["year"] == 2019 and r["type"] == 1 and r["drugType"] == "乙类"]
+    assert sliced and same_multiset(sliced, expected)
