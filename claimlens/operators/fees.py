@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.functions import cohort, month_series, normalize_name, register_month
+from claimlens.operators.dedupe import keep_one_per_key
 from claimlens.operators.warehouse import admission_fees
 
 REPORT_AMOUNT = "decimal(18,2)"
@@ -187,3 +188,22 @@ def drug_class_share(lines: DataFrame, classes: Sequence[str] = DRUG_CLASSES) ->
         F.col("fee").cast(REPORT_AMOUNT).alias("fee"),
         F.try_divide(F.col("fee").cast("double"), F.col("total").cast("double")).alias("share"),
     )
+
+
+def institution_load(admissions: DataFrame, hos_register: DataFrame) -> DataFrame:
+    """Admissions, mean length of stay and spending per hospital and data year.
+
+    The hospital (InstitutionCode) of each cleaned admission comes from the
+    register row kept for it, the same row the admission was built from. Busy
+    hospitals are combined map-side by the aggregation.
+    """
+    kept = keep_one_per_key(hos_register.where(F.col("HosRegisterCode").isNotNull()), ["HosRegisterCode"])
+    hospitals = kept.select("HosRegisterCode", "InstitutionCode")
+    joined = admissions.select("HosRegisterCode", "DT", "DaysInHos", "TotalFee", "RealComp").join(
+        hospitals, "HosRegisterCode", "inner")
+    return joined.groupBy("InstitutionCode", "DT").agg(
+        F.count(F.lit(1)).alias("admissions"),
+        F.avg("DaysInHos").alias("mean_days"),
+        F.sum("TotalFee").cast(REPORT_AMOUNT).alias("TotalFee"),
+        F.sum("RealComp").cast(REPORT_AMOUNT).alias("RealComp"),
+    )

@@ -199,6 +199,11 @@ def drug_class_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return fees.drug_class_share(claim_lines(spark, data_dir))
 
 
+def institution_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admissions, mean stay and spending per hospital and data year."""
+    return fees.institution_load(cleaned_admission_rows(spark, data_dir), read_table(spark, data_dir, "hos_register"))
+
+
 def top_drugs_by_fee(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty drugs the registered-poor cohort spent most on in the last year, with yearly lists."""
     return fees.top_drugs_by_fee(fees.drug_yearly_fee(claim_lines(spark, data_dir)))

@@ -14,7 +14,7 @@ from tests.conftest import data_dir
 from tests.test_oracles import TABLES
 
 CHECKED = ["build_wide_table", "drug_monthly_quantity", "drug_matrix", "yearly_allowed_comp", "readmission_rate",
-           "age_pyramid", "disease_counts_by_age", "yearly_reimbursement", "build_admissions"]
+           "age_pyramid", "disease_counts_by_age", "yearly_reimbursement", "build_admissions", "institution_load"]
 
 
 @pytest.fixture(scope="module")
