@@ -76,3 +76,10 @@ def test_json_int_array_round_trip(spark):
 def test_cohort(spark):
     got = [r[0] for r in one_col(spark, ["17", "11", "0", None, "17 "]).select(C.cohort("v")).collect()]
     assert got == [0, 1, 1, 1, 1]
+
+
+def test_month_series_sums_each_month_and_zero_fills(spark):
+    df = spark.createDataFrame([(1, 2.5), (1, 1.0), (12, 4.0), (None, 9.0), (13, 7.0)], "month int, v double")
+    row = df.agg(*C.month_series("v", "month", "q")).first()
+    assert row["q1"] == 3.5 and row["q12"] == 4.0 and row["q6"] == 0
+    assert sum(row[f"q{m}"] for m in range(1, 13)) == 7.5
