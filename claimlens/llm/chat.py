@@ -59,21 +59,20 @@ def reply_paths(messages: DataFrame) -> DataFrame:
     ids = ids.join(known, ["tree", "parent"], "left").select(
         "tree", "node", F.when(F.col("_known"), F.col("parent")).alias("up"))
     answered = ids.where("up is not null").select("tree", F.col("up").alias("node")).distinct()
-    jumps = stored(ids, "reply-jumps")
-    paths = stored(jumps.join(answered, ["tree", "node"], "left_anti")
-                   .select("tree", F.col("node").alias("leaf"), "node", F.lit(0).cast("long").alias("distance")),
-                   "reply-paths")
+    leaves = ids.join(answered, ["tree", "node"], "left_anti")
+    paths = stored(leaves.select("tree", F.col("node").alias("leaf"), "node", F.lit(0).cast("long").alias("distance")), "reply-paths")
+    # From each message to the one that lies so far above it; messages without one drop out.
+    jumps = stored(ids.where("up is not null"), "reply-jumps")
     most = math.ceil(math.log2(jumps.count() + 1)) + 1  # no path is longer than the table
     for k in range(most):
-        if jumps.where("up is not null").isEmpty():
+        if jumps.isEmpty():
             break
-        further = paths.join(jumps.where("up is not null"), ["tree", "node"]).select(
+        further = paths.join(jumps, ["tree", "node"]).select(
             "tree", "leaf", F.col("up").alias("node"), (F.col("distance") + 2**k).alias("distance"))
         paths = stored(paths.unionByName(further), "reply-paths")
         twice = jumps.select("tree", F.col("node").alias("up"), F.col("up").alias("next"))
-        jumps = stored(jumps.join(twice, ["tree", "up"], "left").select("tree", "node", F.col("next").alias("up")),
-                       "reply-jumps")
-    endless = jumps.where("up is not null").select("tree", F.col("node").alias("leaf"))
+        jumps = stored(jumps.join(twice, ["tree", "up"]).select("tree", "node", F.col("next").alias("up")), "reply-jumps")
+    endless = jumps.select("tree", F.col("node").alias("leaf"))
     return paths.join(endless, ["tree", "leaf"], "left_anti")
 
 

@@ -94,7 +94,8 @@ def scan_versions(versions: DataFrame, ledger_path: str, rules: tuple[Rule, ...]
     spark = versions.sparkSession
     text = F.coalesce(F.col("content"), F.lit(""))
     hashed = versions.select("path", "version", F.sha2(text, 256).alias("blob"))
-    spark.createDataFrame([], LEDGER).write.mode("append").parquet(ledger_path)
+    # Appending nothing makes the folder if it isn't there.
+    spark.range(0).select(F.from_json(F.lit(None).cast("string"), LEDGER).alias("x")).select("x.*").write.mode("append").parquet(ledger_path)
     seen = read_ledger(spark.read.schema(LEDGER).parquet(ledger_path)).select(
         "blob", F.transform("found", lambda x: x["rule"]).alias("seen"))
     # One place where each content can be read; contents that every rule has seen are left out.

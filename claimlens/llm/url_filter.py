@@ -120,8 +120,8 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], default: str = "a
     ) for labels, length in shapes]
     parts = parts.withColumn("_keys", F.array_compact(F.array(*keys)) if keys else F.array().cast("array<string>"))
     universe = stored(parts.select(F.explode("_keys").alias("key")).distinct(), "url-keys")
-    cascades = {v: build_cascade(spark.createDataFrame([(r,) for r, x in last.items() if x == v], "key string"), universe)
-                for v in ("allow", "block")}
+    listed = lambda v: F.array(*[F.lit(r) for r, x in last.items() if x == v]).cast("array<string>")
+    cascades = {v: build_cascade(spark.range(1).select(F.explode(listed(v)).alias("key")), universe) for v in ("allow", "block")}
     blocked = lambda key: is_listed(cascades["block"], key)
     fits = F.filter("_keys", lambda key: blocked(key) | is_listed(cascades["allow"], key))
     longest = F.array_max(F.transform(fits, lambda key: F.struct(F.length(key).alias("n"), key.alias("key"))))["key"]
