@@ -29,7 +29,7 @@ LANES = 512
 BLOCK_IDS = 1 << 17  # a block ends with the document that reaches this many ids
 CHECKPOINT_STEPS = 256  # one step codes one id in each lane
 LOW = np.uint64(1 << 31)
-CACHED_WORDS = 200_000
+CACHED_WORDS = 400_000
 
 BLOCKS = ("file int, first bigint, doc_ids array<bigint>, lengths array<bigint>, states binary, "
           "offsets array<bigint>, words binary, crc32 bigint")
@@ -104,11 +104,19 @@ def decode_ids(n: int, states: np.ndarray, offsets: list[int], words: np.ndarray
     return ids
 
 
-def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """doc_id and its token ids (little-endian 32-bit binary), ending with ``end_id``; NULL is an empty text.
+def id_type(tokenizer_file: str, end_id: int) -> str:
+    """The smallest unsigned type that holds every id, as numpy names it."""
+    from tokenizers import Tokenizer
 
-    The tokenizer never joins characters across a space or line break, so each
-    stretch between them is encoded once and remembered.
+    return "<u2" if max(Tokenizer.from_file(tokenizer_file).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
+
+
+def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, kind: str) -> DataFrame:
+    """doc_id and its token ids (binary, of type ``kind``), ending with ``end_id``; NULL is an empty text.
+
+    Most tokenizers for words drop spaces and line breaks and join nothing across
+    them. Each stretch between them is then encoded once and remembered. Others
+    encode whole texts.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -116,31 +124,34 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
 
         tokenizer = Tokenizer.from_file(tokenizer_file)
         known: dict[str, bytes] = {}
-        end = np.uint32(end_id).tobytes()
+        end = np.array([end_id], kind).tobytes()
+        alone = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+        separate = alone("a b\nc  d") == alone("a") + alone("b") + alone("c") + alone("d")
         for batch in batches:
             out = []
             for text in batch["text"]:
-                pieces = (text.as_py() or "").replace("\n", " ").split(" ")
+                whole = text.as_py() or ""
+                pieces = whole.replace("\n", " ").split(" ") if separate else [whole]
                 new = [x for x in set(pieces) if x not in known]
                 if new:
                     if len(known) > CACHED_WORDS:
                         known.clear()
                         new = list(set(pieces))
                     encoded = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-                    known.update((x, np.array(e.ids, np.uint32).tobytes()) for x, e in zip(new, encoded))
+                    known.update((x, np.array(e.ids, kind).tobytes()) for x, e in zip(new, encoded))
                 out.append(b"".join(map(known.__getitem__, pieces)) + end)
             yield pa.record_batch([batch["doc_id"], pa.array(out, pa.binary())], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, "doc_id bigint, ids binary")
 
 
-def count_ids(tokens: DataFrame) -> np.ndarray:
+def count_ids(tokens: DataFrame, kind: str) -> np.ndarray:
     """Occurrences of each id over all documents. Only one row per id of the vocabulary reaches the driver."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for ids in batch["ids"]:
-                own = np.bincount(np.frombuffer(ids.as_buffer(), np.uint32))
+                own = np.bincount(np.frombuffer(ids.as_buffer(), kind))
                 if len(own) > len(total):
                     own, total = total, own.astype(np.int64)
                 total[: len(own)] += own
@@ -154,7 +165,7 @@ def count_ids(tokens: DataFrame) -> np.ndarray:
     return counts
 
 
-def write_blocks(tokens: DataFrame, counts: np.ndarray, path: str) -> None:
+def write_blocks(tokens: DataFrame, kind: str, counts: np.ndarray, path: str) -> None:
     """Encode tokenized documents in ascending doc_id order (NULL first) into the blocks of ``path``."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = FrequencyTable(counts)
@@ -172,7 +183,7 @@ def write_blocks(tokens: DataFrame, counts: np.ndarray, path: str) -> None:
         for batch in batches:
             for doc_id, ids, file in zip(batch["doc_id"].to_pylist(), batch["ids"], batch["file"].to_pylist()):
                 docs.append(doc_id)
-                parts.append(np.frombuffer(ids.as_py(), np.uint32))
+                parts.append(np.frombuffer(ids.as_py(), kind).astype(np.uint32))
                 held += len(parts[-1])
                 if held >= BLOCK_IDS:
                     yield block()
@@ -226,7 +237,8 @@ def encode_corpus(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     Repeated doc_ids follow each other, ordered by their ids. An empty table
     gives no documents.
     """
-    tokens = stored(tokenize(docs, tokenizer_file, end_id), "token-ids")
-    counts = count_ids(tokens)
-    write_blocks(tokens, counts, path)
+    kind = id_type(tokenizer_file, end_id)
+    tokens = stored(tokenize(docs, tokenizer_file, end_id, kind), "token-ids")
+    counts = count_ids(tokens, kind)
+    write_blocks(tokens, kind, counts, path)
     return read_documents(docs.sparkSession.read.schema(BLOCKS).parquet(path), counts)
