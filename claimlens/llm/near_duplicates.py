@@ -135,12 +135,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     Documents link when 100 * shared >= percent * (all shingles of both). The
     component is the least doc_id that can be reached by links. NULL and empty
-    texts have no shingles and link with nothing. Repeated rows with one doc_id
-    are one document to the links and stay apart in the result; a NULL doc_id is
-    in no component.
+    texts have no shingles and link with nothing. Rows with one doc_id are one
+    document to the links and stay apart in the result. A text that only has NULL
+    ids is not compared: its n_shingles and component_id are NULL.
     """
     bits = bucket_bits(docs)
-    sets = stored(find_repeated(docs, lambda text: shingles(text, shingle_words), bits, percent / 100), "shingle-sets")
+    # Of equal texts only the one with the smallest doc_id is compared, so copies don't make their shingles look shared.
+    hashed = docs.select("doc_id", F.sha2(F.coalesce(F.col("text"), F.lit("")), 256).alias("content"))
+    copied = stored(hashed.join(hashed.groupBy("content").agg(F.min("doc_id").alias("first")), "content").select("doc_id", "first"), "equal-texts")
+    distinct = docs.select("doc_id", "text").join(copied.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    sets = stored(find_repeated(distinct, lambda text: shingles(text, shingle_words), bits, percent / 100), "shingle-sets")
     content = F.sha2(F.array_join("repeated", ","), 256)
     full = sets.where("size(repeated) > 0 and doc_id is not null").withColumn("content", content)
 
@@ -156,6 +160,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     found = links.select(F.col("a").alias("first")).union(links.select("b")).distinct().withColumn("found", F.lit(True))
     more = others.join(found, "first", "left").where("among or found").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
 
-    component = connected_components(links.unionByName(more)).select(F.col("node").alias("doc_id"), "component")
-    return sets.select("doc_id", F.col("size").alias("n_shingles")).join(component, "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    component = connected_components(links.unionByName(more)).select(F.col("node").alias("first"), "component")
+    sizes = sets.groupBy(F.col("doc_id").alias("first")).agg(F.max("size").alias("n_shingles"))
+    own = F.when(F.col("n_shingles") > 0, F.coalesce("component", "first")).otherwise(F.col("doc_id"))
+    return copied.join(sizes.join(component, "first", "left"), "first", "left").select(
+        "doc_id", "n_shingles", own.alias("component_id"))
