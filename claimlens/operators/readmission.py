@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.functions import cohort
-from claimlens.session import join_small
+from claimlens.session import join_small, shared_dir
 
 ORDER = ["CertificateCode", "InHosDate", "HosRegisterCode"]
 # Patient IDs that identify nobody: the '0' fill of a missing ID.
@@ -26,7 +26,9 @@ def next_admission(admissions: DataFrame, partitions: int | None = None) -> Data
     next admission in (InHosDate, HosRegisterCode) order, NULL for the last."""
     df = admissions.where(F.col("CertificateCode").isNotNull() & (F.col("CertificateCode") != UNKNOWN_ID))
     ranged = df.repartitionByRange(partitions, *ORDER) if partitions else df.repartitionByRange(*ORDER)
-    ranged = ranged.withColumn("_part", F.spark_partition_id())
+    # Both sides below must see the same partition boundaries, so the numbered rows are kept in the shared folder.
+    shared_dir(df.sparkSession)
+    ranged = ranged.withColumn("_part", F.spark_partition_id()).checkpoint()
     w = Window.partitionBy("_part").orderBy(*ORDER)
     within = ranged.select(
         "*",

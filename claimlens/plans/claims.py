@@ -1,9 +1,7 @@
 """Lazy claim tables built from a folder of raw source tables.
 
-The plans are built once per session and folder and then reused, so several
-reports in one application share one analysed plan (and one set of lookup-size
-checks) instead of rebuilding it per report. Nothing is cached in memory; each
-action still reads the sources.
+Every report builds its plan anew, so it reads the files that are there now, and
+lookups are measured as they are now. Nothing is cached.
 
 Admission reports read ``admissions``, which is cleaned at admission grain
 before any fan-out to prescription lines; line reports read ``claim_lines``.
@@ -28,32 +26,27 @@ from claimlens.operators.warehouse import (
     line_table,
     name_diseases,
 )
+from claimlens.plans.warehouse import noted_source
 from claimlens.sources.files import read_csv, read_parquet
 from claimlens.sources.tables import read_table
 
 WAREHOUSE_SETTING = "claimlens.warehouse.dir"
 
-_PLANS: dict[tuple, DataFrame] = {}
 
+def stored_table(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """Path of a finished stored table of the session's warehouse folder, if any.
 
-def stored_table(spark: SparkSession, name: str) -> str | None:
-    """Path of a finished stored table of the session's warehouse folder, if any."""
+    A warehouse made from another source folder is an error, since its figures
+    would answer a different question.
+    """
     root = spark.conf.get(WAREHOUSE_SETTING, None)
-    if not root:
+    path = root and f"{root.rstrip('/')}/{name}"
+    made_from = path and noted_source(spark, path)
+    if not made_from:
         return None
-    path = f"{root.rstrip('/')}/{name}"
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return path if fs.exists(marker) else None
-
-
-def _memo(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
-    key = (spark.sparkContext.applicationId, id(spark), data_dir.rstrip("/"), name,
-           spark.conf.get(WAREHOUSE_SETTING, None))
-    if key not in _PLANS:
-        _PLANS[key] = build()
-    return _PLANS[key]
+    if made_from[0] != data_dir.rstrip("/"):
+        raise ValueError(f"{root} was made from {made_from[0]}, not from {data_dir}")
+    return path
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,56 +55,44 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def raw_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One raw text row per admission, joined from register, costs, persons, areas and dictionary."""
-    return _memo(spark, data_dir, "raw_admissions", lambda: admission_table(
+    return admission_table(
         *[_t(spark, data_dir, n) for n in ("hos_register", "hos_cost", "personal_record", "canton",
-                                            "code_dictionary")]))
+                                            "code_dictionary")])
 
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw prescription lines with decoded types and catalog names."""
-    return _memo(spark, data_dir, "raw_lines", lambda: line_table(
+    return line_table(
         *[_t(spark, data_dir, n) for n in ("prescription_detail", "code_dictionary", "drug_catalog",
-                                            "treat_item")]))
+                                            "treat_item")])
 
 
 def wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw 30-column line table joined from the eight claim sources."""
-    def build():
-        stored = stored_table(spark, "wide")
-        if stored:
-            return read_csv(spark, stored, WIDE_COLUMNS)
-        return join_prescriptions(raw_admissions(spark, data_dir), raw_lines(spark, data_dir))
-
-    return _memo(spark, data_dir, "wide", build)
+    stored = stored_table(spark, data_dir, "wide")
+    if stored:
+        return read_csv(spark, stored, WIDE_COLUMNS)
+    return join_prescriptions(raw_admissions(spark, data_dir), raw_lines(spark, data_dir))
 
 
 def claim_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned, typed prescription lines."""
-    def build():
-        stored = stored_table(spark, "lines")
-        if stored:
-            return read_parquet(spark, stored).select(*WIDE_COLUMNS, "DaysInHos")
-        return clean_claims(wide_table(spark, data_dir))
-
-    return _memo(spark, data_dir, "lines", build)
+    stored = stored_table(spark, data_dir, "lines")
+    if stored:
+        return read_parquet(spark, stored).select(*WIDE_COLUMNS, "DaysInHos")
+    return clean_claims(wide_table(spark, data_dir))
 
 
 def cleaned_admission_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned admission-level rows (17 columns and DaysInHos), one per admission."""
-    def build():
-        if stored_table(spark, "admissions"):
-            return admissions(spark, data_dir).select(*ADMISSION_COLUMNS, "DaysInHos")
-        return clean_admission_rows(raw_admissions(spark, data_dir))
-
-    return _memo(spark, data_dir, "cleaned_admissions", build)
+    if stored_table(spark, data_dir, "admissions"):
+        return admissions(spark, data_dir).select(*ADMISSION_COLUMNS, "DaysInHos")
+    return clean_admission_rows(raw_admissions(spark, data_dir))
 
 
 def admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cleaned row per admission, with its disease name."""
-    def build():
-        stored = stored_table(spark, "admissions")
-        if stored:
-            return read_parquet(spark, stored).select(*ADMISSION_COLUMNS, "DaysInHos", "DiseaseName")
-        return name_diseases(cleaned_admission_rows(spark, data_dir), _t(spark, data_dir, "disease_dict"))
-
-    return _memo(spark, data_dir, "admissions", build)
+    stored = stored_table(spark, data_dir, "admissions")
+    if stored:
+        return read_parquet(spark, stored).select(*ADMISSION_COLUMNS, "DaysInHos", "DiseaseName")
+    return name_diseases(cleaned_admission_rows(spark, data_dir), _t(spark, data_dir, "disease_dict"))

@@ -68,10 +68,15 @@ def read_tolerant_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.read_tolerant(read_table(spark, data_dir, "extract_lines"))
 
 
+def _as_stream(data_dir: str, table: str) -> str:
+    """A pattern that a file stream accepts whether the table is one file or a folder of part files."""
+    return f"{data_dir.rstrip('/')}/{{{table}.parquet}}"
+
+
 def streaming_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest extract lines as a stream with a checkpoint, then read the per-source tables."""
     out = run_dir(spark, "extract-stream")
-    stream = stream_extracts.extract_line_stream(spark, data_dir, "extract_lines.parquet")
+    stream = stream_extracts.extract_line_stream(spark, _as_stream(data_dir, "extract_lines"))
     query = stream_extracts.start_extract_ingest(stream, f"{out}/tables", f"{out}/checkpoint")
     query.awaitTermination()
     return stream_extracts.read_ingested(spark, f"{out}/tables")
@@ -80,7 +85,7 @@ def streaming_extract_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_settlement_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the latest settlement per admission from a stream, then total per year."""
     out = run_dir(spark, "settlement-stream")
-    stream = stream_settlements.settlement_stream(spark, data_dir, "hos_cost.parquet")
+    stream = stream_settlements.settlement_stream(spark, _as_stream(data_dir, "hos_cost"))
     query = stream_settlements.start_settlement_upsert(stream, f"{out}/settlements", f"{out}/checkpoint")
     query.awaitTermination()
     kept = stream_settlements.read_settlements(spark, f"{out}/settlements")
@@ -122,14 +127,15 @@ def audit_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purge_invalid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store cleaned lines, purge invalid ones, verify, and replace the stored lines."""
-    path = files.write_parquet(claim_lines(spark, data_dir), f"{run_dir(spark, 'purge')}/lines", ["DT"])
-    purged = quality.purge_invalid_lines(read_lines(spark, path)).checkpoint(eager=True)
-    remaining = quality.count_invalid_lines(purged)
+    """Store cleaned lines, purge invalid ones into a new table, and return it once it is verified."""
+    out = run_dir(spark, "purge")
+    path = files.write_parquet(claim_lines(spark, data_dir), f"{out}/lines", ["DT"])
+    # The purged table goes to a folder of its own, so a stop half-way leaves the earlier one whole.
+    purged = files.write_parquet(quality.purge_invalid_lines(read_lines(spark, path)), f"{out}/purged", ["DT"])
+    remaining = quality.count_invalid_lines(read_lines(spark, purged))
     if remaining:
         raise RuntimeError(f"{remaining} invalid lines remain after the purge")
-    files.write_parquet(purged, path, ["DT"])
-    return read_lines(spark, path)
+    return read_lines(spark, purged)
 
 
 def stay_length_strict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,6 +210,13 @@ def institution_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return fees.institution_load(cleaned_admission_rows(spark, data_dir), read_table(spark, data_dir, "hos_register"))
 
 
+def store_fee_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the monthly drug-class fee report to the report table drugFeeList."""
+    store = report_store(spark)
+    store.append(class_monthly_fee(spark, data_dir), "drugFeeList")
+    return store.read(spark, "drugFeeList")
+
+
 def top_drugs_by_fee(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty drugs the registered-poor cohort spent most on in the last year, with yearly lists."""
     return fees.top_drugs_by_fee(fees.drug_yearly_fee(claim_lines(spark, data_dir)))
@@ -231,24 +244,25 @@ DRUG_REPORT_TABLE = "drugNumList"
 DRUG_REPORT_TYPES = "drugName VARCHAR(512), drugType VARCHAR(16)"
 
 
-def _stored_drug_report(spark: SparkSession, data_dir: str) -> tuple[ReportStore, DataFrame]:
-    store = report_store(spark)
+def _store_drug_report(spark: SparkSession, data_dir: str, store: ReportStore) -> None:
     report = drugs.top_drugs_cohort_compare(drugs.drug_monthly_quantity(claim_lines(spark, data_dir)))
     store.append(report, DRUG_REPORT_TABLE, DRUG_REPORT_TYPES)
-    return store, report
 
 
 def store_drug_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the cohort comparison of top drugs to the report table drugNumList."""
-    store, report = _stored_drug_report(spark, data_dir)
-    return store.read(spark, DRUG_REPORT_TABLE, report.schema)
+    store = report_store(spark)
+    _store_drug_report(spark, data_dir, store)
+    return store.read(spark, DRUG_REPORT_TABLE)
 
 
 def drug_report_readback(spark: SparkSession, data_dir: str, year: int | None = None, type_id: int | None = None,
                          drug_type: str | None = None) -> DataFrame:
-    """Read the stored drug report back, whole or sliced."""
-    store, report = _stored_drug_report(spark, data_dir)
-    return store.read(spark, DRUG_REPORT_TABLE, report.schema, year=year, type=type_id, drugType=drug_type)
+    """Read the stored drug report back, whole or sliced. Only a store without the report gets it first."""
+    store = report_store(spark)
+    if not store.has(spark, DRUG_REPORT_TABLE):
+        _store_drug_report(spark, data_dir, store)
+    return store.read(spark, DRUG_REPORT_TABLE, year=year, type=type_id, drugType=drug_type)
 
 
 def top_rows_per_drug_year(spark: SparkSession, data_dir: str, type_id: int = 0,
@@ -309,7 +323,7 @@ def age_histogram_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the age histograms as JSON text in a report table and read them back."""
     store = report_store(spark)
     rows = demography.age_histogram_json(admissions(spark, data_dir))
-    store.append(rows, "ageHistogram", "sex VARCHAR(8), data VARCHAR(256)")
+    store.replace(rows, "ageHistogram", "sex VARCHAR(8), data VARCHAR(256)")
     return store.read(spark, "ageHistogram", rows.schema)
 
 
@@ -415,14 +429,16 @@ def search_admissions(spark: SparkSession, data_dir: str, by: str = "name", valu
     return search.search_admissions(adm, by, value if value is not None else frequent_name(adm))
 
 
-def paginate_search(spark: SparkSession, data_dir: str, page: int = 1, limit: int = 20) -> DataFrame:
+def paginate_search(spark: SparkSession, data_dir: str, page: int = 1, limit: int = 20, by: str = "name",
+                    value: str | None = None) -> DataFrame:
     """One stable page of admission search results with row positions."""
-    return search.paginate(search_admissions(spark, data_dir), page, limit)
+    return search.paginate(search_admissions(spark, data_dir, by, value), page, limit)
 
 
-def patient_history(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
+def patient_history(spark: SparkSession, data_dir: str, limit: int = 20, by: str = "name",
+                    value: str | None = None) -> DataFrame:
     """The first matching admissions grouped per patient, with visit count and dated visit list."""
-    return search.patient_history(search_admissions(spark, data_dir), limit)
+    return search.patient_history(search_admissions(spark, data_dir, by, value), limit)
 
 
 def sql_view_query(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:

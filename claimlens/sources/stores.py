@@ -31,7 +31,21 @@ class ReportStore:
 
     def append(self, df: DataFrame, table: str, column_types: str | None = None) -> None:
         """Append ``df`` to ``table``; ``column_types`` sets JDBC column types on creation."""
-        writer = df.write.format(self.fmt).mode("append").options(**self._table_options(table))
+        self._write(df, table, column_types, "append")
+
+    def replace(self, df: DataFrame, table: str, column_types: str | None = None) -> None:
+        """Store ``df`` as the whole content of ``table``, so that storing it again changes nothing."""
+        self._write(df, table, column_types, "overwrite")
+
+    def has(self, spark: SparkSession, table: str) -> bool:
+        """Whether a file table exists. A database is taken to have its report tables."""
+        if self.fmt == "jdbc":
+            return True
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._table_options(table)["path"])
+        return bool(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
+
+    def _write(self, df: DataFrame, table: str, column_types: str | None, mode: str) -> None:
+        writer = df.write.format(self.fmt).mode(mode).options(**self._table_options(table))
         if column_types and self.fmt == "jdbc":
             writer = writer.option("createTableColumnTypes", column_types)
         writer.save()
