@@ -30,6 +30,8 @@ BLOCK_IDS = 1 << 17  # a block ends with the document that reaches this many ids
 CHECKPOINT_STEPS = 256  # one step codes one id in each lane
 LOW = np.uint64(1 << 31)
 CACHED_WORDS = 400_000
+WORDS_AT_ONCE = 64
+MARK = "~"  # stands between words that are encoded together
 
 BLOCKS = ("file int, first bigint, doc_ids array<bigint>, lengths array<bigint>, states binary, "
           "offsets array<bigint>, words binary, crc32 bigint")
@@ -111,6 +113,29 @@ def id_type(tokenizer_file: str, end_id: int) -> str:
     return "<u2" if max(Tokenizer.from_file(tokenizer_file).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
 
 
+def encode_words(words: list[str], tokenizer, kind: str, at_once: int = WORDS_AT_ONCE) -> list[bytes]:
+    """The ids of each word. More than one ``at_once`` needs a tokenizer that joins nothing across spaces.
+
+    One call per word would cost more than its encoding. So words go together, with
+    a mark between them that has an id of its own. Where a word has that id too,
+    the marks don't tell the words apart, and these words are encoded one by one.
+    """
+    encode = lambda texts: [np.array(e.ids, kind) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    mark = encode([MARK])[0]
+    groups = [words[i : i + at_once] for i in range(0, len(words), at_once)]
+    out: list[bytes] = []
+    for group, ids in zip(groups, encode([f" {MARK} ".join(group) for group in groups])):
+        at = np.flatnonzero(ids == mark[0]) if len(mark) == 1 else []
+        if len(group) == 1:
+            out.append(ids.tobytes())
+        elif len(at) == len(group) - 1:
+            data, edges = ids.tobytes(), [-1, *map(int, at), len(ids)]
+            out += [data[(a + 1) * ids.itemsize : b * ids.itemsize] for a, b in zip(edges, edges[1:])]
+        else:
+            out += [x.tobytes() for x in encode(group)]
+    return out
+
+
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, kind: str) -> DataFrame:
     """doc_id and its token ids (binary, of type ``kind``), ending with ``end_id``; NULL is an empty text.
 
@@ -137,8 +162,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, kind: str) -> Da
                     if len(known) > CACHED_WORDS:
                         known.clear()
                         new = list(set(pieces))
-                    encoded = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-                    known.update((x, np.array(e.ids, kind).tobytes()) for x, e in zip(new, encoded))
+                    known.update(zip(new, encode_words(new, tokenizer, kind, WORDS_AT_ONCE if separate else 1)))
                 out.append(b"".join(map(known.__getitem__, pieces)) + end)
             yield pa.record_batch([batch["doc_id"], pa.array(out, pa.binary())], ["doc_id", "ids"])
 
