@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +32,7 @@ CHECKPOINT_STEPS = 256  # one step codes one id in each lane
 LOW = np.uint64(1 << 31)
 CACHED_WORDS = 400_000
 WORDS_AT_ONCE = 64
+CLOSING_MARKS = (",", ".", ";", ":", "!", "?")
 MARK = "~"  # stands between words that are encoded together
 
 BLOCKS = ("file int, first bigint, doc_ids array<bigint>, lengths array<bigint>, states binary, "
@@ -136,34 +138,46 @@ def encode_words(words: list[str], tokenizer, kind: str, at_once: int = WORDS_AT
     return out
 
 
+def folded(word: str) -> tuple[str, str]:
+    """A plain word in lower case and the punctuation mark after it; other words as they are."""
+    stem, mark = (word[:-1], word[-1]) if word[-1:] in CLOSING_MARKS else (word, "")
+    return (stem.lower(), mark) if stem.isascii() and stem.isalpha() else (word, "")
+
+
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, kind: str) -> DataFrame:
     """doc_id and its token ids (binary, of type ``kind``), ending with ``end_id``; NULL is an empty text.
 
     Most tokenizers for words drop spaces and line breaks and join nothing across
-    them. Each stretch between them is then encoded once and remembered. Others
-    encode whole texts.
+    them. Each stretch between them is then encoded once and remembered. Where
+    the tokenizer also ignores case and sets punctuation apart, words that differ
+    only in these share their ids. Other tokenizers encode whole texts.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(tokenizer_file)
-        known: dict[str, bytes] = {}
         end = np.array([end_id], kind).tobytes()
-        alone = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
-        separate = alone("a b\nc  d") == alone("a") + alone("b") + alone("c") + alone("d")
+        joined = lambda *texts: [i for text in texts for i in tokenizer.encode(text, add_special_tokens=False).ids]
+        separate = joined("a b\nc  d") == joined("a", "b", "c", "d")
+        folds = separate and all(joined(f"Word{mark}") == joined("word", mark) for mark in CLOSING_MARKS)
+        known: dict[str, bytes] = {"": b""}
         for batch in batches:
-            out = []
-            for text in batch["text"]:
-                whole = text.as_py() or ""
-                pieces = whole.replace("\n", " ").split(" ") if separate else [whole]
-                new = [x for x in set(pieces) if x not in known]
-                if new:
-                    if len(known) > CACHED_WORDS:
-                        known.clear()
-                        new = list(set(pieces))
-                    known.update(zip(new, encode_words(new, tokenizer, kind, WORDS_AT_ONCE if separate else 1)))
-                out.append(b"".join(map(known.__getitem__, pieces)) + end)
+            texts = pc.fill_null(batch["text"], "")
+            split = pc.split_pattern(pc.replace_substring(texts, "\n", " ") if separate else texts, " ",
+                                     max_splits=None if separate else 0)
+            pieces = split.flatten().dictionary_encode()
+            parts = [folded(word) if folds else (word, "") for word in pieces.dictionary.to_pylist()]
+            if len(known) > CACHED_WORDS:
+                known = {"": b""}
+            new = list({x for pair in parts for x in pair if x not in known})
+            known.update(zip(new, encode_words(new, tokenizer, kind, WORDS_AT_ONCE if separate else 1)))
+            ids = pa.array([known[stem] + known[mark] for stem, mark in parts], pa.large_binary()).take(pieces.indices)
+            # The ids of all pieces lie in one buffer, so a document is the stretch from its first to its last piece.
+            data = ids.buffers()[2].to_pybytes() if ids.buffers()[2] else b""
+            offsets = np.frombuffer(ids.buffers()[1], np.int64) if len(ids) else np.zeros(1, np.int64)
+            edges = offsets[split.offsets.to_numpy() - split.offsets[0].as_py()].tolist()
+            out = [data[a:b] + end for a, b in zip(edges, edges[1:])]
             yield pa.record_batch([batch["doc_id"], pa.array(out, pa.binary())], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, "doc_id bigint, ids binary")
