@@ -14,6 +14,7 @@ commits the files, so a lost executor leaves no half-written ones.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterator
 
@@ -32,7 +33,7 @@ CHECKPOINT_STEPS = 256  # one step codes one id in each lane
 LOW = np.uint64(1 << 31)
 CACHED_WORDS = 400_000
 WORDS_AT_ONCE = 64
-CLOSING_MARKS = (",", ".", ";", ":", "!", "?")
+CLOSING_MARKS = string.punctuation.replace("'", "")  # an apostrophe may start a contraction
 MARK = "~"  # stands between words that are encoded together
 
 BLOCKS = ("file int, first bigint, doc_ids array<bigint>, lengths array<bigint>, states binary, "
@@ -139,9 +140,11 @@ def encode_words(words: list[str], tokenizer, kind: str, at_once: int = WORDS_AT
 
 
 def folded(word: str) -> tuple[str, str]:
-    """A plain word in lower case and the punctuation mark after it; other words as they are."""
-    stem, mark = (word[:-1], word[-1]) if word[-1:] in CLOSING_MARKS else (word, "")
-    return (stem.lower(), mark) if stem.isascii() and stem.isalpha() else (word, "")
+    """A Latin word in lower case and the punctuation after it; other words as they are."""
+    stem = word.rstrip(CLOSING_MARKS)
+    if stem.isalpha() and (stem.isascii() or max(stem) <= "\xff"):
+        return stem.lower(), word[len(stem) :]
+    return word, ""
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, kind: str) -> DataFrame:
@@ -160,7 +163,9 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, kind: str) -> Da
         end = np.array([end_id], kind).tobytes()
         joined = lambda *texts: [i for text in texts for i in tokenizer.encode(text, add_special_tokens=False).ids]
         separate = joined("a b\nc  d") == joined("a", "b", "c", "d")
-        folds = separate and all(joined(f"Word{mark}") == joined("word", mark) for mark in CLOSING_MARKS)
+        folds = separate and all(joined(f"Élan{mark}.") == joined("élan", f"{mark}.") for mark in CLOSING_MARKS)
+        plain = Tokenizer.from_file(tokenizer_file)
+        plain.normalizer = None  # words in lower case need no normalizing
         known: dict[str, bytes] = {"": b""}
         for batch in batches:
             texts = pc.fill_null(batch["text"], "")
@@ -170,8 +175,10 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, kind: str) -> Da
             parts = [folded(word) if folds else (word, "") for word in pieces.dictionary.to_pylist()]
             if len(known) > CACHED_WORDS:
                 known = {"": b""}
-            new = list({x for pair in parts for x in pair if x not in known})
-            known.update(zip(new, encode_words(new, tokenizer, kind, WORDS_AT_ONCE if separate else 1)))
+            new = {x for pair in parts for x in pair if x not in known}
+            lower = {x for x in new if folds and x.isalpha() and x.islower() and (x.isascii() or max(x) <= "\xff")}
+            for words, encoder in ((list(lower), plain), (list(new - lower), tokenizer)):
+                known.update(zip(words, encode_words(words, encoder, kind, WORDS_AT_ONCE if separate else 1)))
             ids = pa.array([known[stem] + known[mark] for stem, mark in parts], pa.large_binary()).take(pieces.indices)
             # The ids of all pieces lie in one buffer, so a document is the stretch from its first to its last piece.
             data = ids.buffers()[2].to_pybytes() if ids.buffers()[2] else b""
