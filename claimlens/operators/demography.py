@@ -105,7 +105,8 @@ def area_names(canton: DataFrame, level: str = AREA_LEVEL) -> DataFrame:
     return areas.groupBy("prefix").agg(F.min("k").alias("k")).select("prefix", F.col("k.CantonName").alias("CantonName"))
 
 
-def _with_area(admissions: DataFrame, canton: DataFrame, relabel: Mapping[str, str] | None) -> DataFrame:
+def with_area(admissions: DataFrame, canton: DataFrame, relabel: Mapping[str, str] | None = None) -> DataFrame:
+    """Add CantonName, the township-level area of each row's CantonCode; NULL where none matches."""
     df = admissions.withColumn("prefix", canton_prefix("CantonCode"))
     df = join_small(df, area_names(canton), "prefix", bound=canton)
     if relabel:
@@ -126,7 +127,7 @@ def region_distribution(
     year's count descending, then name (NULL last).
     """
     df = admissions.where((cohort() == 0) & F.col("DT").isin(list(years)))
-    df = _with_area(df, canton, relabel)
+    df = with_area(df, canton, relabel)
     counts = df.groupBy("CantonName").agg(*[F.count_if(F.col("DT") == y).alias(f"c{y}") for y in years])
     return counts.orderBy(F.col(f"c{years[-1]}").desc(), F.col("CantonName").asc_nulls_last())
 
@@ -144,7 +145,7 @@ def approx_region_patients(
     Uses a HyperLogLog++ sketch per group, merged map-side, so a hot area never
     has to hold its full ID set.
     """
-    df = _with_area(admissions, canton, relabel)
+    df = with_area(admissions, canton, relabel)
     return df.groupBy("CantonName", "DT").agg(
         F.approx_count_distinct("CertificateCode", rsd).alias("patients")
     )

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from claimlens.functions import (
     length_of_stay,
     length_of_stay_strict,
+    lenient_decimal,
     lenient_int,
     normalize_sex,
     strip_float_suffix,
 )
-from claimlens.operators.warehouse import ADMISSION_COLUMNS, NATIONAL_ID
+from claimlens.operators.warehouse import ADMISSION_COLUMNS, NATIONAL_ID, latest_settlements
 
 # Disease code used as a placeholder for "no diagnosis".
 PLACEHOLDER_DISEASE = "66666"
@@ -77,3 +78,25 @@ def legacy_extract_fix(register: DataFrame) -> DataFrame:
     numeric or long sex codes mapped to '男' and '女'; other columns unchanged."""
     fixed = {"DiseaseCode": strip_float_suffix("DiseaseCode"), "Sex": normalize_sex("Sex")}
     return register.select(*[fixed.get(c, F.col(c)).alias(c) for c in register.columns])
+
+
+def reconcile_settlements(register: DataFrame, costs: DataFrame, details: DataFrame) -> DataFrame:
+    """Admission codes that lack a register row, a settlement or lines, or whose amounts disagree.
+
+    The latest settlement's total must equal its reimbursed plus self-paid part,
+    and the sum of the code's prescription lines. Equal lines count once; they
+    are found by all their columns, so a long admission is spread over tasks.
+    """
+    amount = lambda c: F.coalesce(lenient_decimal(c), F.lit(0))
+    has_code = F.col("HosRegisterCode").isNotNull()
+    registered = register.where(has_code).select("HosRegisterCode").distinct().withColumn("registered", F.lit(True))
+    settled = latest_settlements(costs).select(
+        "HosRegisterCode", F.lit(True).alias("settled"), amount("TotalFee").cast("decimal(18,4)").alias("TotalFee"),
+        (amount("RealComp") + amount("SelfPay")).cast("decimal(18,4)").alias("PaidFee"))
+    lines = details.where(has_code).distinct().groupBy("HosRegisterCode").agg(
+        F.sum(amount("FeeSum")).cast("decimal(18,4)").alias("LineFee"))
+    found = registered.join(settled, "HosRegisterCode", "full").join(lines, "HosRegisterCode", "full").select(
+        "HosRegisterCode", *[F.coalesce(c, F.lit(False)).alias(c) for c in ("registered", "settled")],
+        "TotalFee", "PaidFee", "LineFee")
+    agrees = F.col("registered") & (F.col("TotalFee") == F.col("PaidFee")) & (F.col("TotalFee") == F.col("LineFee"))
+    return found.where(~F.coalesce(agrees, F.lit(False)))

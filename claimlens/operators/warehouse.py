@@ -76,15 +76,20 @@ def dictionary_lookup(dictionary: DataFrame, dict_type: str, code_as: str, desc_
     )
 
 
-def join_costs(register: DataFrame, costs: DataFrame) -> DataFrame:
-    """Add the settlement amounts of the latest settlement; one row per admission stays one row."""
+def latest_settlements(costs: DataFrame) -> DataFrame:
+    """The amounts of the latest settlement of each admission code."""
     latest = keep_one_per_key(
         costs.where(F.col("HosRegisterCode").isNotNull())
         .select("HosRegisterCode", "TotalFee", "RealComp", "SelfPay", "SettlementDate"),
         ["HosRegisterCode"],
         latest=F.unix_timestamp(F.try_to_timestamp(F.col("SettlementDate"), F.lit("yyyy-MM-dd HH:mm:ss"))),
     )
-    return register.join(latest.drop("SettlementDate"), "HosRegisterCode", "left")
+    return latest.drop("SettlementDate")
+
+
+def join_costs(register: DataFrame, costs: DataFrame) -> DataFrame:
+    """Add the settlement amounts of the latest settlement; one row per admission stays one row."""
+    return register.join(latest_settlements(costs), "HosRegisterCode", "left")
 
 
 def join_person(df: DataFrame, persons: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from claimlens.ml import classification as clf
 from claimlens.ml import clustering, features, regression
-from claimlens.operators import demography, diseases, drugs, fees, profile, quality, readmission, search
+from claimlens.operators import demography, diseases, drugs, fees, insights, profile, quality, readmission, search
 from claimlens.operators.dedupe import dedupe_persons as dedupe_person_records
 from claimlens.operators.warehouse import WIDE_COLUMNS, item_catalog as combine_catalogs
 from claimlens.plans.claims import admissions, claim_lines, cleaned_admission_rows, raw_admissions, wide_table
@@ -138,6 +138,12 @@ def purge_invalid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_lines(spark, purged)
 
 
+def reconcile_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admission codes whose register row, settlement and prescription lines don't fit together."""
+    return quality.reconcile_settlements(
+        *[read_table(spark, data_dir, t) for t in ("hos_register", "hos_cost", "prescription_detail")])
+
+
 def stay_length_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strict length of stay per admission record, stored as Parquet."""
     result = quality.stay_length_strict(read_table(spark, data_dir, "hos_register"))
@@ -222,6 +228,24 @@ def top_drugs_by_fee(spark: SparkSession, data_dir: str) -> DataFrame:
     return fees.top_drugs_by_fee(fees.drug_yearly_fee(claim_lines(spark, data_dir)))
 
 
+def drug_spending_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registered-poor cohort's yearly change in spending per drug, split into quantity and price."""
+    return insights.drug_spending_drivers(claim_lines(spark, data_dir))
+
+
+def unusual_drug_spending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admissions whose drug costs lie far above those of others with the same disease."""
+    fees_found = insights.admission_drug_fees(quality.purge_invalid_lines(claim_lines(spark, data_dir)))
+    # Stored, since the fees are read three times.
+    path = files.write_parquet(fees_found, f"{run_dir(spark, 'drug-fees')}/fees")
+    return insights.unusual_drug_spending(files.read_parquet(spark, path))
+
+
+def spending_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next year's monthly reimbursements per cohort, with the error on a year held back."""
+    return insights.spending_forecast(admissions(spark, data_dir))
+
+
 # ---------------------------------------------------------------- drugs
 
 
@@ -342,6 +366,11 @@ def approx_region_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return demography.approx_region_patients(admissions(spark, data_dir), read_table(spark, data_dir, "canton"))
 
 
+def region_age_drug_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered-poor admissions and spending per drug class, by area, data year and age band."""
+    return insights.region_age_drug_use(claim_lines(spark, data_dir), read_table(spark, data_dir, "canton"))
+
+
 # ---------------------------------------------------------------- diseases
 
 
