@@ -12,14 +12,14 @@ WORD = r"[^\x20\x09-\x0D]+"
 SPACES = r"[\x20\x09-\x0D]+"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` to a new folder under the session's shared folder and read it back.
 
     This cuts the lineage: later jobs and retries after a lost executor read
     the files instead of repeating the work.
     """
     path = f"{run_dir(df.sparkSession, name)}/{name}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

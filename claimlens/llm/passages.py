@@ -9,11 +9,16 @@ out. Every stretch of ``LENGTH`` bytes has an anchor, the least hash of the shor
 strings within it. Equal stretches have equal anchors and so meet in one bucket.
 Neighbouring stretches with one anchor travel together as a slice of text, and only
 anchors that occur more than once travel at all.
+
+A short line that many documents have gives all of them the same anchor, each with
+other text around it. The slices of such an anchor may be too many for one bucket,
+so each of their stretches goes to a bucket of its own hash instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -31,14 +36,17 @@ STEPS = (1, 2, 4, 8, 16, 32, 1)  # widen a sliding least or highest value to tho
 MOST_STARTS = 64  # a slice ends after this many stretches, also where a text repeats one word for ever
 HELD_SLICES = 200_000
 ORDERED_BYTES = 1 << 22
+ANCHOR_BYTES = 1 << 20  # an anchor with more text than this is dealt out by single stretches
 
 _BYTES = np.random.default_rng(11).integers(0, 2**63, 256, dtype=np.uint64)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
-_SLICES = [("bucket", pa.int64()), ("anchor", pa.int64()), ("row", pa.int64()), ("doc_id", pa.int64()),
+_SLICES = [("anchor", pa.int64()), ("row", pa.int64()), ("doc_id", pa.int64()),
            ("start", pa.int64()), ("end", pa.int64()), ("text", pa.binary())]
-_SLICES_TYPE = "bucket bigint, anchor bigint, row bigint, doc_id bigint, start bigint, end bigint, text binary"
+_SLICES_TYPE = "anchor bigint, row bigint, doc_id bigint, start bigint, end bigint, text binary"
+_STRETCHES_TYPE = "bucket bigint, high bigint, low bigint, row bigint, doc_id bigint, start bigint, end bigint"
 _GONE = [("row", pa.int64()), ("start", pa.int64()), ("end", pa.int64())]
+_GONE_TYPE = "row bigint, start bigint, end bigint"
 
 
 def _hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,8 +106,8 @@ def _cut(bits: int):
         gone: list[tuple] = []
 
         def flush() -> pa.RecordBatch:
-            rows = [(a >> 48, a, row, doc, start, start + len(text), text) for text, (doc, start, row, a) in held.items()]
-            rows += [(-1 - (row & 63), 0, row, 0, start, end, None) for row, start, end in gone]
+            rows = [(a, row, doc, start, start + len(text), text) for text, (doc, start, row, a) in held.items()]
+            rows += [(0, row, 0, start, end, None) for row, start, end in gone]
             held.clear()
             gone.clear()
             columns = zip(*rows) if rows else [()] * len(_SLICES)
@@ -156,9 +164,7 @@ def has_previous_factor(ranks: np.ndarray, docs: np.ndarray, places: np.ndarray)
 
 def _compare(table: pa.Table) -> pa.Table:
     """Byte ranges of a bucket's slices that have an earlier copy."""
-    known = table.filter(pc.is_null(table["text"]))
-    out = [known.select(["row", "start", "end"])]
-    table = table.filter(pc.is_valid(table["text"])).sort_by([("anchor", "ascending"), ("doc_id", "ascending"), ("start", "ascending")])
+    table = table.sort_by([("anchor", "ascending"), ("doc_id", "ascending"), ("start", "ascending")])
     anchor, row, doc, start = (table[c].to_numpy() for c in ("anchor", "row", "doc_id", "start"))
     texts = table["text"].to_pylist()
     gone, seen, left = [], {}, []
@@ -194,8 +200,63 @@ def _compare(table: pa.Table) -> pa.Table:
             gone.append((row[i], start[i] + first, start[i] + last + LENGTH))
         begin = edge
     columns = zip(*gone) if gone else [()] * 3
-    out.append(pa.table([pa.array(c, pa.int64()) for c in columns], [name for name, _ in _GONE]))
-    return pa.concat_tables(out)
+    return pa.table([pa.array(c, pa.int64()) for c in columns], [name for name, _ in _GONE])
+
+
+def _deal_stretches(bits: int):
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The stretches of slices by hash. Of equal ones in this task only the earliest has a hash; the others are gone."""
+        held: dict[bytes, tuple] = {}
+        level: list[tuple] = []  # at the same place as the one held, in another row with that doc_id
+        gone: list[list] = []
+        names = [field.split()[0] for field in _STRETCHES_TYPE.split(", ")]
+
+        def flush() -> pa.RecordBatch:
+            high, low = np.frombuffer(b"".join([*held, *(key for key, _ in level)]), np.int64).reshape(-1, 2).T
+            doc, start, row = np.array([*held.values(), *(place for _, place in level)], np.int64).reshape(-1, 3).T
+            old_row, first, end = np.array(gone, np.int64).reshape(-1, 3).T
+            both = lambda a, b: pa.array(np.concatenate([a, b]))
+            or_null = lambda a: pa.concat_arrays([pa.array(a), pa.nulls(len(gone), pa.int64())])
+            columns = [both(high >> (60 - bits), old_row >> (60 - bits)), or_null(high), or_null(low), both(row, old_row),
+                       or_null(doc), both(start, first), both(start + LENGTH, end)]
+            held.clear()
+            level.clear()
+            gone.clear()
+            return pa.record_batch(columns, names)
+
+        for batch in batches:
+            for row, doc, begin, text in zip(*(batch[c].to_pylist() for c in ("row", "doc_id", "start", "text"))):
+                for i in range(len(text) - LENGTH + 1):
+                    key = blake2b(text[i : i + LENGTH], digest_size=16).digest()
+                    new = (doc, begin + i, row)
+                    old = held.setdefault(key, new)
+                    if new[:2] < old[:2]:
+                        held[key], new, old = new, old, new
+                    if new[:2] != old[:2]:
+                        if gone and gone[-1][0] == new[2] and gone[-1][2] == new[1] + LENGTH - 1:
+                            gone[-1][2] += 1
+                        else:
+                            gone.append([new[2], new[1], new[1] + LENGTH])
+                    elif new[2] != old[2]:
+                        level.append((key, new))
+                if len(held) + len(level) + len(gone) > HELD_SLICES:
+                    yield flush()
+        yield flush()
+
+    return deal
+
+
+def _later_stretches(table: pa.Table) -> pa.Table:
+    """Byte ranges of a bucket's stretches that have an earlier copy."""
+    gone = [table.filter(pc.is_null(table["high"])).select(["row", "start", "end"])]
+    table = table.filter(pc.is_valid(table["high"])).sort_by([(c, "ascending") for c in ("high", "low", "doc_id", "start")])
+    if table.num_rows:
+        high, low, doc, start = (table[c].to_numpy() for c in ("high", "low", "doc_id", "start"))
+        new = np.concatenate([[True], (high[1:] != high[:-1]) | (low[1:] != low[:-1])])
+        earliest = np.flatnonzero(new)[np.cumsum(new) - 1]
+        later = (doc[earliest] != doc) | (start[earliest] != start)
+        gone.append(table.filter(pa.array(later)).select(["row", "start", "end"]))
+    return pa.concat_tables(gone)
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,7 +294,15 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     repeated = found.where("size(repeated) > 0").select(F.col("doc_id").alias("row"), "repeated").dropDuplicates(["row"])
     first = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
     cut = rows.withColumn("doc_id", first).join(repeated, "row").select("row", "doc_id", "text", "repeated").mapInArrow(_cut(bits), _SLICES_TYPE)
-    gone = stored(cut.groupBy("bucket").applyInArrow(_compare, "row bigint, start bigint, end bigint"), "repeated-passages")
+    cut = stored(cut, "passage-slices", "zstd")  # slices overlap, so they shrink well
+    known, left = cut.where("text is null").select("row", "start", "end"), cut.where("text is not null")
+    frequent = left.groupBy("anchor").agg(F.sum(F.col("end") - F.col("start")).alias("n")).where(F.col("n") > ANCHOR_BYTES)
+    frequent = F.broadcast(stored(frequent.select("anchor"), "frequent-anchors"))
+    rare = left.join(frequent, "anchor", "left_anti").withColumn("bucket", F.shiftright("anchor", 48))
+    by_anchor = rare.groupBy("bucket").applyInArrow(_compare, _GONE_TYPE)
+    stretches = left.join(frequent, "anchor", "left_semi").select("row", "doc_id", "start", "text").mapInArrow(_deal_stretches(bits), _STRETCHES_TYPE)
+    by_stretch = stretches.groupBy("bucket").applyInArrow(_later_stretches, _GONE_TYPE)
+    gone = stored(known.union(by_anchor).union(by_stretch), "repeated-passages")
     per_row = gone.distinct().groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("gone"))
     return rows.join(per_row, "row", "left").select(F.col("doc_id").cast("long"), "text", "gone").mapInArrow(
         _remove, "doc_id bigint, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary")
