@@ -40,6 +40,11 @@ def split_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").translate(_BYTES).split()
 
 
+def phrase_words(text: Column) -> Column:
+    """How many words split_words finds in a text."""
+    return F.regexp_count(text, F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
+
+
 def _segment(number: int, doc_ids: list[int | None], words: list[list[bytes]]) -> dict:
     """One row of the index: positions per term, as steps from one position to the next."""
     lengths = np.array([len(w) for w in words], np.int64)

@@ -16,6 +16,7 @@ from claimlens.sources.tables import read_table
 
 # Documents below this probability of being good text are dropped; doubtful ones stay.
 LEAST_QUALITY = 0.5
+PASSAGE_WORDS = 10
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,10 +34,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a ten-word passage of any benchmark item."""
-    found = phrase_index.find_phrases(docs.select("doc_id", "text"), read_table(spark, sf_dir, "benchmark"))
-    leaking = found.where("size(spans) > 0").select("doc_id").distinct()
-    return docs.join(leaking, "doc_id", "left_anti").select(*docs.columns)
+    """Documents without a ten-word passage of any benchmark item.
+
+    Items of fewer words also stand in texts that have nothing to do with them.
+    They only count where they make up more than half of a document.
+    """
+    items, texts = read_table(spark, sf_dir, "benchmark"), docs.select("doc_id", "text")
+    words = phrase_index.phrase_words(F.col("text"))
+    leaking = phrase_index.find_phrases(texts, items.where(words >= PASSAGE_WORDS), PASSAGE_WORDS).where("size(spans) > 0").select("doc_id")
+    short = items.where(words.between(1, PASSAGE_WORDS - 1))
+    if not short.isEmpty():
+        # A longer document has more than half of its words outside any such item.
+        brief = phrase_index.find_phrases(texts.where(words < 2 * PASSAGE_WORDS - 2), short, PASSAGE_WORDS)
+        leaking = leaking.union(brief.where(2 * phrase_index.covered_words(F.col("spans")) > F.col("n_words")).select("doc_id"))
+    return docs.join(leaking.distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
