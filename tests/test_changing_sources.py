@@ -1,6 +1,7 @@
 """Reports, refreshes and streams after the source tables changed or were stored as folders."""
 
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import Window
@@ -17,12 +18,17 @@ from tests.conftest import data_dir
 
 @pytest.fixture
 def folder(spark, tmp_path):
-    """A copy of the tables in which the growing ones are folders of part files."""
+    """A copy of the tables in which the growing ones are folders of part files.
+
+    Only contents are copied, so it can be changed where the tables can't.
+    """
     out = tmp_path / "tables"
-    shutil.copytree(data_dir("sf0.001"), out)
-    for name in ("hos_cost", "extract_lines", "hos_register"):
-        (out / f"{name}.parquet").rename(out / f"{name}.single")
-        spark.read.parquet(str(out / f"{name}.single")).repartition(3).write.parquet(str(out / f"{name}.parquet"))
+    out.mkdir()
+    for table in Path(data_dir("sf0.001")).glob("*.parquet"):
+        if table.stem in ("hos_cost", "extract_lines", "hos_register"):
+            spark.read.parquet(str(table)).repartition(3).write.parquet(str(out / table.name))
+        else:
+            shutil.copyfile(table, out / table.name)
     return str(out)
 
 

@@ -144,11 +144,11 @@ def test_year_filter_prunes_stored_partitions(spark):
 
 
 def test_approx_patients_within_ten_percent(spark):
-    from claimlens.operators.demography import _with_area
+    from claimlens.operators.demography import with_area
 
     folder = data_dir("sf0.01")
     approx = jobs.approx_region_patients(spark, folder)
-    exact = _with_area(admissions(spark, folder), read_table(spark, folder, "canton"), None).groupBy(
+    exact = with_area(admissions(spark, folder), read_table(spark, folder, "canton"), None).groupBy(
         "CantonName", "DT").agg(F.count_distinct("CertificateCode").alias("exact"))
     joined = approx.join(exact, [approx.CantonName.eqNullSafe(exact.CantonName), approx.DT == exact.DT])
     rows = joined.select("patients", "exact").collect()
