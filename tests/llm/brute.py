@@ -148,3 +148,25 @@ def measures(docs):
         out.append((doc_id, len(w), sum(map(len, w)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)),
                     len(again), failed))
     return out
+
+
+def near(a, b):
+    """Whether one inserted, deleted or replaced character turns one word into the other."""
+    a, b = sorted((a, b), key=len)
+    if a == b or len(b) - len(a) > 1:
+        return False
+    at = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
+    return a[at + (len(a) == len(b)) :] == b[at + 1 :]
+
+
+def spellings(words, least_letters=5, least_count=3, times=2):
+    n = {w: words.count(w) for w in set(words)}
+    n = {w: c for w, c in n.items() if len(w) >= least_letters and c >= least_count}
+    form, out = {}, []
+    for w in n:
+        around = sorted((-n[x], x) for x in n if near(w, x))
+        form[w] = around[0][1] if around and -around[0][0] >= times * n[w] else None
+        out.append((w, form[w], n[w], len(around)))
+    def root(w):
+        return root(form[w]) if form[w] else w
+    return [(w, f, root(w), c, k, n.get(f)) for w, f, c, k in out]
