@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm import chat, classifier, mixing, near_duplicates, passages, phrase_index, quality_rules, secret_scan, token_files, url_filter
+from claimlens.llm import alignment, chat, classifier, minhash, mixing, near_duplicates, passages, phrase_index, quality_rules, secret_scan, token_files, url_filter
 from claimlens.llm.common import stored
 from claimlens.session import run_dir
 from claimlens.sources.tables import read_table
@@ -24,9 +24,9 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 
 
-def tokenizer_file() -> str:
-    """The tokenizer used for training files, in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer in the folder that TOKENIZER_DIR names; by default the one used for training files."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,3 +115,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return cleaned.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                           F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document."""
+    docs = read_table(spark, data_dir, "documents")
+    return alignment.align_documents(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def signature_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 percent of their three-word shingles, and which one of each to keep."""
+    found = minhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=3, percent=85)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
