@@ -13,6 +13,9 @@ shingles are. The work goes in steps:
 4. Buckets that still hold several unconnected groups besides the hub are compared in
    full, group against group, in the same way.
 
+Signatures are kept for all documents. Shingles are only made for those that a pair
+survives with, from their texts.
+
 Links are always confirmed on whole sets. What can be missed is a pair with no equal
 band or with an unlikely signature, at most about one in a million at the threshold.
 """
@@ -37,6 +40,8 @@ VALUES = BANDS * ROWS
 BATCH = 25
 MISS = 1e-6
 BLOCK_SHINGLES = 1 << 20
+_PLACED = {"bucket": "bigint", "x": "int", "y": "int", "row": "bigint", "component": "bigint", "stray": "boolean",
+           "member": "boolean", "signature": "binary"}
 # A key with more than this share of all rows is dealt out to several tasks.
 HOT_SHARE = 1000
 
@@ -44,16 +49,17 @@ _random = np.random.default_rng(11)
 _MASKS = _random.integers(0, 2**63, VALUES, dtype=np.uint64)
 _FACTORS = _random.integers(0, 2**63, VALUES, dtype=np.uint64) | np.uint64(1)
 
-_SIGNED = "row bigint, doc_id bigint, n_shingles bigint, content binary, signature binary, shingles array<bigint>"
+_SIGNED = "row bigint, doc_id bigint, text_hash bigint, n_shingles bigint, content binary, signature binary"
 
 
 def signature(hashes: np.ndarray) -> np.ndarray:
-    """The least value of each of VALUES random orders of a set of 64-bit hashes; 32 bits of each are kept."""
+    """The least value of each of VALUES random orders of a set of 64-bit hashes; 16 bits of each are kept."""
     out = np.full(VALUES, np.uint64(2**64 - 1))
     for at in range(0, len(hashes), 1 << 10):
         part = hashes[None, at : at + (1 << 10)]
         np.minimum(out, ((part ^ _MASKS[:, None]) * _FACTORS[:, None]).min(axis=1), out=out)
-    return (out >> np.uint64(32)).astype("<u4")
+    # The least values all start with zeros, so the lower bits tell them apart.
+    return (out >> np.uint64(16)).astype("<u2")
 
 
 def least_matches(percent: int, miss: float = MISS) -> list[int]:
@@ -100,65 +106,94 @@ def join_spread(rows: DataFrame, lookup: DataFrame, key: str, by: str) -> DataFr
     return dealt.join(lookup.join(hot, key, "left").withColumn("part", F.explode(parts)).drop("parts"), [key, "part"]).drop("part")
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("text_hash", F.xxhash64("text"))
+
+
 def sign_documents(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Per row of ``docs``, its set of shingles with a digest of the set and its signature."""
+    """Per row of ``docs``, the size, a digest and the signature of its set of shingles."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows() -> pa.RecordBatch:
-            edges = np.concatenate([[0], np.cumsum([len(h) for h in sets])]).astype(np.int32)
-            return pa.record_batch([
-                pa.array(np.arange(row, row + len(sets))), pa.array(doc_ids, pa.int64()), pa.array(np.diff(edges).astype(np.int64)),
-                pa.array([hashlib.blake2b(h, digest_size=16).digest() for h in sets], pa.binary()),
-                pa.array([signature(h).tobytes() if len(h) else None for h in sets], pa.binary()),
-                pa.ListArray.from_arrays(pa.array(edges), pa.array(np.concatenate(sets).view(np.int64))),
-            ], ["row", "doc_id", "n_shingles", "content", "signature", "shingles"])
-
         row = None
-        doc_ids, sets, held = [], [], 0
         for batch in batches:
-            if row is None and batch.num_rows:
-                row = batch["task"][0].as_py() << 40
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                doc_ids.append(doc_id.as_py())
-                sets.append(shingles(text.as_py() or "", shingle_words))
-                held += len(sets[-1])
-                if held >= BLOCK_SHINGLES:
-                    yield rows()
-                    row += len(sets)
-                    doc_ids, sets, held = [], [], 0
-        if sets:
-            yield rows()
-
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.spark_partition_id().cast("long").alias("task"))
-    return rows.mapInArrow(sign, _SIGNED)
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+            if not batch.num_rows:
+                continue
+            row = batch["task"][0].as_py() << 40 if row is None else row
+            sizes, digests, signatures = [], [], []
+            for text in batch["text"]:
+                hashes = shingles(text.as_py() or "", shingle_words)
+                sizes.append(len(hashes))
+                digests.append(hashlib.blake2b(hashes, digest_size=16).digest())
+                signatures.append(signature(hashes).tobytes() if len(hashes) else None)
+            yield pa.record_batch([
+                pa.array(range(row, row + len(sizes)), pa.int64()), batch["doc_id"], batch["text_hash"], pa.array(sizes, pa.int64()),
+                pa.array(digests, pa.binary()), pa.array(signatures, pa.binary()),
+            ], ["row", "doc_id", "text_hash", "n_shingles", "content", "signature"])
+            row += len(sizes)
+
+    return _texts(docs).withColumn("task", F.spark_partition_id().cast("long")).mapInArrow(sign, _SIGNED)
+
+
+def _shingle_sets(rows: DataFrame, sets: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
+    """row and shingles of the given rows, made from their texts again."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, text in zip(batch["row"], batch["text"]):
+                hashes = shingles(text.as_py(), shingle_words).view(np.int64)
+                yield pa.record_batch([pa.array([row]), pa.array([hashes], pa.list_(pa.int64()))], ["row", "shingles"])
+
+    wanted = stored(sets.join(rows.distinct(), "row", "left_semi").select("row", F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")), "wanted")
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
+    return stored(_texts(docs).join(wanted, same).select("row", "text").mapInArrow(cut, "row bigint, shingles array<bigint>"), "shingles")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, make_sets, percent: int) -> DataFrame:
     """The pairs (a, hub) whose sets are similar enough."""
     needed = least_matches(percent)
 
     def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                a, b = [np.frombuffer(b"".join(batch[name].to_pylist()), "<u4").reshape(-1, VALUES) for name in ("own", "other")]
+                a, b = [np.frombuffer(b"".join(batch[name].to_pylist()), "<u2").reshape(-1, VALUES) for name in ("own", "other")]
                 yield pa.record_batch([batch["a"], batch["hub"]], ["a", "hub"]).take(pa.array(plausible(a, b, needed)))
 
     signed = pairs.join(sets.select(F.col("row").alias("a"), F.col("signature").alias("own")), "a")
     both = join_spread(signed, sets.select(F.col("row").alias("hub"), F.col("signature").alias("other")), "hub", "a")
     left = stored(both.select("a", "hub", "own", "other").mapInArrow(test, "a bigint, hub bigint"), "plausible-pairs")
-    whole = left.join(sets.select(F.col("row").alias("a"), F.col("shingles").alias("own")), "a")
-    both = join_spread(whole, sets.select(F.col("row").alias("hub"), F.col("shingles").alias("other")), "hub", "a")
+    full = make_sets(left.select(F.col("a").alias("row")).union(left.select("hub")))
+    whole = left.join(full.select(F.col("row").alias("a"), F.col("shingles").alias("own")), "a")
+    both = join_spread(whole, full.select(F.col("row").alias("hub"), F.col("shingles").alias("other")), "hub", "a")
     shared = F.size(F.array_intersect("own", "other"))
     return both.where(_similar(shared, F.size("own"), F.size("other"), percent)).select("a", F.col("hub").alias("b"))
 
 
+def _signatures(table: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(table["signature"].to_pylist()), "<u2").reshape(-1, VALUES)
+
+
+def _keep_plausible(percent: int):
+    needed = least_matches(percent)
+
+    def keep(table: pa.Table) -> pa.Table:
+        """Rows that may be similar to one of another group: strays of one block to members of another."""
+        group, signs, kept = table["component"].to_numpy(), _signatures(table), np.zeros(len(table), bool)
+        others = np.flatnonzero(table["member"].to_numpy())
+        for i in np.flatnonzero(table["stray"].to_numpy()):
+            apart = others[group[others] != group[i]]
+            near = apart[plausible(signs[i : i + 1], signs[apart], needed)] if len(apart) else apart
+            kept[near] = True
+            kept[i] |= len(near) > 0
+        return table.filter(pa.array(kept))
+
+    return keep
+
+
 def _compare(percent: int):
     needed = least_matches(percent)
 
     def compare(table: pa.Table) -> pa.Table:
-        """Links that connect similar sets of different groups: strays of one block with members of another."""
+        """Links that connect similar sets of different groups."""
         rows, group = table["row"].to_numpy(), np.unique(table["component"].to_numpy(), return_inverse=True)[1]
-        signs = np.frombuffer(b"".join(table["signature"].to_pylist()), "<u4").reshape(-1, VALUES)
-        lists = table["shingles"].combine_chunks()
+        signs, lists = _signatures(table), table["shingles"].combine_chunks()
         edges, flat = lists.offsets.to_numpy(), lists.values.to_numpy()
         own = lambda i: flat[edges[i] : edges[i + 1]]
         others = np.flatnonzero(table["member"].to_numpy())
@@ -178,7 +213,7 @@ def _compare(percent: int):
     return compare
 
 
-def _links_among_rest(members: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links_among_rest(members: DataFrame, links: DataFrame, sets: DataFrame, make_sets, percent: int) -> DataFrame:
     """Links between sets of one bucket that the comparisons with its hub left unconnected.
 
     The largest group of a bucket is compared with the strays outside it, and these
@@ -199,8 +234,10 @@ def _links_among_rest(members: DataFrame, links: DataFrame, sets: DataFrame, per
                          F.lit(False).alias("stray"), F.lit(True).alias("member"))
     away = placed.where("stray").select("bucket", "row", "component", F.explode(every("blocks")).alias("y"), deal("stray_blocks").alias("x"),
                                         F.lit(True).alias("stray"), F.lit(False).alias("member"))
-    each = here.unionByName(away).join(sets.select("row", "signature", "shingles"), "row")
-    return each.groupBy("bucket", "x", "y").applyInArrow(_compare(percent), "a bigint, b bigint")
+    each = here.unionByName(away).join(sets.select("row", "signature"), "row").select(*_PLACED)
+    left = stored(each.groupBy("bucket", "x", "y").applyInArrow(_keep_plausible(percent), ", ".join(map(" ".join, _PLACED.items()))), "plausible-rest")
+    whole = left.join(make_sets(left.select("row")), "row")
+    return whole.groupBy("bucket", "x", "y").applyInArrow(_compare(percent), "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -214,16 +251,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     signed = stored(sign_documents(docs, shingle_words), "signatures")
     full = signed.where("n_shingles > 0")
     firsts = stored(full.groupBy("content").agg(F.min("row").alias("row"), F.min("doc_id").alias("least")), "equal-sets")
-    sets = signed.join(firsts.select("row"), "row", "left_semi")
+    sets = stored(signed.join(firsts.select("row"), "row", "left_semi").drop("content"), "distinct-sets")
+    make_sets = lambda rows: _shingle_sets(rows, sets, docs, shingle_words)
 
-    band = lambda i: F.xxhash64(F.lit(i), F.substring("signature", 4 * ROWS * i + 1, 4 * ROWS))
+    band = lambda i: F.xxhash64(F.lit(i), F.substring("signature", 2 * ROWS * i + 1, 2 * ROWS))
     entries = sets.select("row", "n_shingles", F.explode(F.array(*[band(i) for i in range(BANDS)])).alias("bucket"))
     entries = stored(entries, "bands")
     hubs = entries.groupBy("bucket").agg(F.min("row").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     members = stored(join_spread(entries, hubs, "bucket", "row").where("row != hub"), "buckets")
     pairs = stored(members.select(F.col("row").alias("a"), "hub").distinct(), "hub-pairs")
-    links = stored(_confirmed(pairs, sets, percent), "hub-links")
-    more = stored(_links_among_rest(members, links, sets, percent), "other-links")
+    links = stored(_confirmed(pairs, sets, make_sets, percent), "hub-links")
+    more = stored(_links_among_rest(members, links, sets, make_sets, percent), "other-links")
 
     groups = connected_components(links.unionByName(more)).withColumnRenamed("node", "row")
     grouped = stored(firsts.join(groups, "row", "left").withColumn("component", F.coalesce("component", "row")), "groups")
