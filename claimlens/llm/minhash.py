@@ -99,6 +99,8 @@ def join_spread(rows: DataFrame, lookup: DataFrame, key: str, by: str) -> DataFr
     """
     total = rows.count()
     counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("parts")).where(F.col("parts") * HOT_SHARE > total)
+    # A row without a key, which matches nothing, keeps the plan the same where no key is that frequent.
+    counts = counts.unionByName(counts.sparkSession.range(1).select(F.lit(None).cast(counts.schema[key].dataType).alias(key), F.lit(0).alias("parts")))
     hot = F.broadcast(stored(counts.select(key, F.ceil(F.col("parts") * HOT_SHARE / total).cast("int").alias("parts")), "hot-keys"))
     part = F.when(F.col("parts").isNotNull(), F.pmod(F.xxhash64(by), F.col("parts"))).otherwise(0).cast("int")
     dealt = rows.join(hot, key, "left").withColumn("part", part).drop("parts")
@@ -143,7 +145,8 @@ def _shingle_sets(rows: DataFrame, sets: DataFrame, docs: DataFrame, shingle_wor
 
     wanted = stored(sets.join(rows.distinct(), "row", "left_semi").select("row", F.col("doc_id").alias("id"), F.col("text_hash").alias("hash")), "wanted")
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
-    return stored(_texts(docs).join(wanted, same).select("row", "text").mapInArrow(cut, "row bigint, shingles array<bigint>"), "shingles")
+    # The wanted rows grow with the corpus, so they are never broadcast.
+    return stored(_texts(docs).join(wanted.hint("merge"), same).select("row", "text").mapInArrow(cut, "row bigint, shingles array<bigint>"), "shingles")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, make_sets, percent: int) -> DataFrame:
