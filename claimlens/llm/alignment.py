@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +32,10 @@ from claimlens.llm.common import stored
 
 PIECE_BYTES = 1 << 21
 CHUNK_BYTES = 1 << 24
+LONG_RUN = 10_000
+
+# How byte-level tokenizers cut a text into words before they merge bytes.
+BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 REPORT = ("doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, "
           "groups_sha256 string")
@@ -47,7 +52,13 @@ class Vocabulary:
 
 
 def byte_level_vocabulary(file: str) -> Vocabulary:
-    """A byte-level tokenizer, given a space before each text. Special tokens in a text are plain text."""
+    """A byte-level tokenizer, given a space before each text. Special tokens in a text are plain text.
+
+    The ids must stand in the order of the merges, as they do in such files. Then
+    tiktoken gives the same ids in a fifth of the time. It can't take very long runs of
+    white space, so texts with such a run go to the tokenizer itself.
+    """
+    from tiktoken import Encoding
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(file)
@@ -58,8 +69,16 @@ def byte_level_vocabulary(file: str) -> Vocabulary:
     byte = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
     names = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
     pieces = [bytes(byte[c] for c in name) if all(c in byte for c in name) else name.encode() for name in names]
-    encode = lambda texts: [e.ids for e in tokenizer.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
-    return Vocabulary(encode, pieces)
+    special = {i for i, token in tokenizer.get_added_tokens_decoder().items() if token.special}
+    fast = Encoding("pieces", pat_str=BYTE_LEVEL_WORDS, special_tokens={}, mergeable_ranks={
+        piece: i for i, piece in enumerate(pieces) if i not in special})
+
+    def encode(text: str) -> list[int]:
+        if len(text) > LONG_RUN and re.search(rf"\s{{{LONG_RUN}}}", text):
+            return tokenizer.encode(text, add_special_tokens=False).ids
+        return fast.encode_ordinary(text)
+
+    return Vocabulary(lambda texts: [encode(" " + text) for text in texts], pieces)
 
 
 def piece_vocabulary(file: str) -> Vocabulary:

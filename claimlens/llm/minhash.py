@@ -97,7 +97,7 @@ def join_spread(rows: DataFrame, lookup: DataFrame, key: str, by: str) -> DataFr
     Keys with over a thousandth of all rows, of which there are under a thousand, are
     broadcast. Their rows are dealt out by ``by``, and their lookup rows repeated.
     """
-    total = rows.count()
+    total = max(1, rows.count())
     counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("parts")).where(F.col("parts") * HOT_SHARE > total)
     # A row without a key, which matches nothing, keeps the plan the same where no key is that frequent.
     counts = counts.unionByName(counts.sparkSession.range(1).select(F.lit(None).cast(counts.schema[key].dataType).alias(key), F.lit(0).alias("parts")))

@@ -64,6 +64,14 @@ def test_alignment_equals_comparing_all_tokens(spark, monkeypatch, piece, chunk)
     assert sum(r["n_links"] > 0 for r in found) > 10 and sum(r["n_a"] == 0 for r in found) >= 2
 
 
+def test_both_byte_level_encoders_agree():
+    own, other = alignment.byte_level_vocabulary(FILES[0]), Tokenizer.from_file(FILES[0])
+    other.encode_special_tokens = True
+    chars = [chr(c) for c in range(1, 0x20000, 7) if not 0xD800 <= c < 0xE000]
+    texts = [*ODD, "x" + " " * 1_000_000 + "y\n", *[f"a{x}1{x}. {x}  {x}{x}b\n{x}" for x in chars]]
+    assert own.encode(texts) == [other.encode(" " + t, add_special_tokens=False).ids for t in texts]
+
+
 def test_no_documents(spark):
     empty = spark.createDataFrame([], "doc_id bigint, text string")
     assert alignment.align_documents(empty, *FILES).count() == 0
