@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from claimlens.ml import classification as clf
 from claimlens.ml import clustering, features, regression
-from claimlens.operators import demography, diseases, drugs, fees, insights, profile, quality, readmission, search
+from claimlens.operators import demography, diseases, documents, drugs, fees, insights, profile, quality, readmission, search
 from claimlens.operators.dedupe import dedupe_persons as dedupe_person_records
 from claimlens.operators.warehouse import WIDE_COLUMNS, item_catalog as combine_catalogs
+from claimlens.plans import deliveries
 from claimlens.plans.claims import admissions, claim_lines, cleaned_admission_rows, raw_admissions, wide_table
 from claimlens.plans.warehouse import read_lines, refresh_warehouse, stored_row_counts
 from claimlens.session import run_dir
@@ -119,6 +120,25 @@ def claims_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_row_counts(spark, paths)
 
 
+def load_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load delivered extract files year by year into a new claims store and return its admissions."""
+    lines, root = read_table(spark, data_dir, "delivery_lines"), run_dir(spark, "claims-store")
+    year = F.regexp_extract("source_file", "_([0-9]{4})", 1)
+    # One row per year of deliveries.
+    for row in lines.select(year.alias("year")).distinct().orderBy("year").collect():
+        deliveries.load_delivery(spark, lines.where(year == row["year"]), root)
+    found = deliveries.current_admissions(spark, root, read_table(spark, data_dir, "disease_dict"))
+    return files.read_parquet(spark, files.write_parquet(found, f"{run_dir(spark, 'loaded-admissions')}/admissions"))
+
+
+def admission_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one nested document per admission, with its line items, and return the collection."""
+    out = f"{run_dir(spark, 'admission-docs')}/admissions"
+    found = documents.admission_documents(claim_lines(spark, data_dir))
+    write_documents(found, out)
+    return find_documents(spark, out, found.schema)
+
+
 def audit_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count admissions of the raw wide table that break each cleaning rule."""
     # Every admission of the wide table appears in the raw admission rows and

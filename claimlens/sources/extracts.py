@@ -86,6 +86,19 @@ def read_tolerant(lines: DataFrame, schemas: Mapping[str, list[str]] | None = No
     )
 
 
+def split_delivery(lines: DataFrame, schemas: Mapping[str, list[str]] | None = None) -> DataFrame:
+    """source_file, line_no, table_name, fields and line of every distinct delivered line that isn't empty.
+
+    Empty fields and the token 'NULL' are missing. Lines with too many fields and lines
+    of unknown sources have no ``fields``; they alone keep their text in ``line``.
+    """
+    df = _prepared(lines, schemas or extract_schemas())
+    fits = F.col("width").isNotNull() & (F.size("raw") <= F.col("width"))
+    present = F.transform(_fit(F.col("raw"), F.col("width"), "NULL"), lambda v: F.when(v != "", v))
+    return df.select("source_file", "line_no", "table_name", F.when(fits, present).alias("fields"),
+                     F.when(~fits, F.array_join("raw", "\t")).alias("line"))
+
+
 def fields_as_columns(split: DataFrame, source: str, schemas: Mapping[str, list[str]] | None = None) -> DataFrame:
     """The rows of one source as a table with its named string columns."""
     schemas = schemas or extract_schemas()
