@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,10 @@ WORD = r"[^\x20\x09-\x0D]+"
 SPACES = r"[\x20\x09-\x0D]+"
 
 
+# Folders that tables were stored in within each open scratch block, the innermost last.
+_scratch: list[list[str]] = []
+
+
 def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` to a new folder under the session's shared folder and read it back.
 
@@ -20,9 +26,33 @@ def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFram
     """
     path = f"{run_dir(df.sparkSession, name)}/{name}"
     df.write.parquet(path, compression=compression)
+    if _scratch:
+        _scratch[-1].append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_alone(make: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Store what ``make`` returns, then remove the tables that were stored on the way to it.
+
+    Without this, an operator's intermediate tables stay on disk for as long as the
+    shared folder does. Only folders that this call has made are removed.
+    """
+    _scratch.append([])
+    try:
+        out = make()
+        spark = out.sparkSession
+        path = f"{run_dir(spark, name)}/{name}"
+        out.write.parquet(path)
+    finally:
+        made = _scratch.pop()
+    for folder in made:
+        old = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+    if _scratch:
+        _scratch[-1].append(path)
+    return spark.read.schema(out.schema).parquet(path)
+
+
 def word_count(text: Column) -> Column:
     """Number of words in a text; 0 for NULL."""
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")
