@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.llm import classifier, mixing, near_duplicates, phrase_index, queries, token_files
-from claimlens.llm.common import stored
+from claimlens.llm.common import stored, stored_alone
 from claimlens.session import run_dir
 from claimlens.sources.tables import read_table
 
@@ -27,10 +27,19 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest doc_id, of each group that shares four fifths of its five-word shingles."""
-    groups = near_duplicates.near_duplicates(docs.select("doc_id", "text"), shingle_words=5, percent=80)
-    later = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    """One document, that with the smallest doc_id, of each group that shares four fifths of its five-word shingles.
+
+    Of rows that are equal in doc_id and text one stays, also where the doc_id is NULL.
+    """
+    groups = stored_alone(lambda: near_duplicates.near_duplicates(
+        docs.select("doc_id", "text"), shingle_words=5, percent=80).select("doc_id", "component_id"), "groups")
+    kept = docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    unclear = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("doc_id").alias("_id"))
+    if unclear.isEmpty():
+        return kept
+    same = F.col("doc_id").eqNullSafe(F.col("_id"))
+    one = kept.join(unclear, same, "left_semi").withColumn("_text", F.sha2("text", 256)).dropDuplicates(["doc_id", "_text"])
+    return kept.join(unclear, same, "left_anti").unionByName(one.drop("_text"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,13 +50,17 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     items, texts = read_table(spark, sf_dir, "benchmark"), docs.select("doc_id", "text")
     words = phrase_index.phrase_words(F.col("text"))
-    leaking = phrase_index.find_phrases(texts, items.where(words >= PASSAGE_WORDS), PASSAGE_WORDS).where("size(spans) > 0").select("doc_id")
-    short = items.where(words.between(1, PASSAGE_WORDS - 1))
-    if not short.isEmpty():
-        # A longer document has more than half of its words outside any such item.
-        brief = phrase_index.find_phrases(texts.where(words < 2 * PASSAGE_WORDS - 2), short, PASSAGE_WORDS)
-        leaking = leaking.union(brief.where(2 * phrase_index.covered_words(F.col("spans")) > F.col("n_words")).select("doc_id"))
-    return docs.join(leaking.distinct(), "doc_id", "left_anti").select(*docs.columns)
+
+    def leaking() -> DataFrame:
+        long = phrase_index.find_phrases(texts, items.where(words >= PASSAGE_WORDS), PASSAGE_WORDS).where("size(spans) > 0").select("doc_id")
+        short = items.where(words.between(1, PASSAGE_WORDS - 1))
+        if short.isEmpty():
+            return long.distinct()
+        found = phrase_index.find_phrases(texts, short, PASSAGE_WORDS)
+        mostly = found.where(2 * phrase_index.covered_words(F.col("spans")) > F.col("n_words"))
+        return long.union(mostly.select("doc_id")).distinct()
+
+    return docs.join(stored_alone(leaking, "leaks"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +70,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token files of the corpus, and where each document stands in them."""
-    read = token_files.encode_corpus(docs, f"{run_dir(spark, 'corpus')}/blocks", queries.tokenizer_file())
-    return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    path = f"{run_dir(spark, 'corpus')}/blocks"
+    return stored_alone(lambda: token_files.encode_corpus(docs, path, queries.tokenizer_file()).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")), "places")
 
 
 STAGES = [
