@@ -17,6 +17,7 @@ SEARCH_COLUMNS = [
     "InHosDate", "DaysInHos", "TotalFee",
 ]
 PAGE_ORDER = ["InHosDate", "HosRegisterCode"]
+INDEX_GROUP_ROWS = 50_000
 
 
 def search_admissions(admissions: DataFrame, by: str, value: str) -> DataFrame:
@@ -26,6 +27,24 @@ def search_admissions(admissions: DataFrame, by: str, value: str) -> DataFrame:
     return admissions.where(F.col(SEARCH_KEYS[by]) == F.lit(value)).select(*SEARCH_COLUMNS)
 
 
+def store_search_index(admissions: DataFrame, path: str, rows_per_group: int = INDEX_GROUP_ROWS) -> str:
+    """Store what a search returns, so that looking up one value reads only a few groups of rows.
+
+    The rows are sorted by ID number, which keeps a patient's admissions together, and
+    each group has a Bloom filter for every search key. Spark skips groups whose filter
+    or value range excludes the value. The admission code is part of the order, so a
+    number that very many admissions share is spread over several files.
+    """
+    order = ["CertificateCode", "HosRegisterCode"]
+    options = {"parquet.block.row.count.limit": rows_per_group}
+    for column in SEARCH_KEYS.values():
+        options[f"parquet.bloom.filter.enabled#{column}"] = "true"
+        options[f"parquet.bloom.filter.expected.ndv#{column}"] = rows_per_group
+    rows = admissions.select(*SEARCH_COLUMNS).repartitionByRange(*order).sortWithinPartitions(*order)
+    rows.write.options(**options).parquet(path)
+    return path
+
+
 def paginate(results: DataFrame, page: int = 1, limit: int = 20, order=PAGE_ORDER) -> DataFrame:
     """One 1-based page of ``results`` in a total order, with each row's position ``row``.
 

@@ -473,8 +473,9 @@ def frequent_name(adm: DataFrame) -> str:
 
 
 def search_admissions(spark: SparkSession, data_dir: str, by: str = "name", value: str | None = None) -> DataFrame:
-    """Admissions matching a patient name, ID number or admission code exactly."""
-    adm = admissions(spark, data_dir)
+    """Admissions matching a patient name, ID number or admission code exactly, looked up in a stored search index."""
+    path = search.store_search_index(admissions(spark, data_dir), f"{run_dir(spark, 'search')}/admissions")
+    adm = files.read_parquet(spark, path)
     return search.search_admissions(adm, by, value if value is not None else frequent_name(adm))
 
 
