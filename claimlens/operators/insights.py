@@ -137,3 +137,28 @@ def spending_forecast(admissions: DataFrame, years: Sequence[int] = DEFAULT_YEAR
     return best.select("personalType", "naive_error", F.col("best.error").alias("model_error"),
                        F.posexplode("best.months").alias("at", "forecast")).select(
         "personalType", F.lit(last + 1).alias("year"), (F.col("at") + 1).alias("month"), "forecast", "model_error", "naive_error")
+
+
+def yearly_drug_use(report: DataFrame, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
+    """The registered-poor cohort's quantity of each drug per year, as ``quantity_<year>``, from monthly quantities."""
+    used = report.where((F.col("type") == 0) & F.col("year").isin(list(years)))
+    return used.groupBy("drugName").agg(
+        *[F.coalesce(F.sum(F.when(F.col("year") == y, F.col("sum"))), F.lit(0)).alias(f"quantity_{y}") for y in sorted(years)])
+
+
+def drug_use_forecast(yearly: DataFrame, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
+    """Next year's quantity of each drug, and the last year's as predicted from the two before it.
+
+    A drug's use in one year is mostly chance, its share of all use much less so. The
+    prediction is the mean of its last two shares, times the whole use of the last
+    year. No setting is fitted, so ``backtest`` depends on nothing but the years before.
+    """
+    first, second, last = (f"quantity_{y}" for y in sorted(years))
+    total = yearly.agg(*[F.sum(c).cast("double").alias(c) for c in (first, second, last)]).first()
+
+    def predict(before: str, latest: str) -> Column:
+        if not total[before]:
+            return F.col(latest).cast("double")
+        return (F.col(before) * F.lit(total[latest] / total[before]) + F.col(latest)) / 2
+
+    return yearly.select("drugName", second, last, predict(first, second).alias("backtest"), predict(second, last).alias("forecast"))

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from claimlens.ml import classification as clf
 from claimlens.ml import clustering, features, regression
-from claimlens.operators import demography, diseases, documents, drugs, fees, insights, profile, quality, readmission, search
+from claimlens.operators import demography, diseases, documents, drugs, fees, insights, overlaps, profile, quality, readmission, search
 from claimlens.operators.dedupe import dedupe_persons as dedupe_person_records
 from claimlens.operators.warehouse import WIDE_COLUMNS, item_catalog as combine_catalogs
-from claimlens.plans import deliveries
+from claimlens.plans import deliveries, publish
 from claimlens.plans.claims import admissions, claim_lines, cleaned_admission_rows, raw_admissions, wide_table
 from claimlens.plans.warehouse import read_lines, refresh_warehouse, stored_row_counts
 from claimlens.session import run_dir
@@ -38,7 +38,7 @@ PROFILED_TABLES = [
 
 
 def report_store(spark: SparkSession) -> ReportStore:
-    """The relational report store named by the session, or a Parquet stand-in."""
+    """The report store that the session names: a database, or else a folder of Parquet tables, by default a new one."""
     url = spark.conf.get("claimlens.reports.url", None)
     if url:
         options = {"url": url}
@@ -47,7 +47,7 @@ def report_store(spark: SparkSession) -> ReportStore:
             if value:
                 options[key] = value
         return ReportStore(options, "jdbc")
-    return ReportStore({"path": run_dir(spark, "reports")}, "parquet")
+    return ReportStore({"path": spark.conf.get("claimlens.reports.dir", None) or run_dir(spark, "reports")}, "parquet")
 
 
 # ---------------------------------------------------------------- ingest
@@ -266,6 +266,18 @@ def spending_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.spending_forecast(admissions(spark, data_dir))
 
 
+def drug_use_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each drug the registered-poor cohort will use next year, and last year's figure as predicted before it."""
+    # Stored, since the predictions need the totals of all drugs first.
+    path = files.write_parquet(insights.yearly_drug_use(drug_monthly_quantity(spark, data_dir)), f"{run_dir(spark, 'drug-use')}/yearly")
+    return insights.drug_use_forecast(files.read_parquet(spark, path))
+
+
+def publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute all reports of the front end from one state of the claims and replace the stored ones."""
+    return publish.publish_reports(spark, data_dir, report_store(spark))
+
+
 # ---------------------------------------------------------------- drugs
 
 
@@ -424,6 +436,11 @@ def readmission_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return readmission.readmission_rate(admissions(spark, data_dir))
 
 
+def overlapping_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of admissions that put one patient in hospital twice at the same time."""
+    return overlaps.overlapping_stays(cleaned_admission_rows(spark, data_dir))
+
+
 def disease_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct raw disease names carried by admissions."""
     return diseases.disease_vocabulary(admissions(spark, data_dir))
@@ -545,7 +562,7 @@ def parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation error of every combination of four tree settings (300 fits), best one marked."""
+    """Validation error of every combination of four tree settings, best one marked."""
     return regression.grid_search(_hourly(spark, data_dir))
 
 

@@ -40,3 +40,14 @@ def test_forecast_uses_the_blend_that_did_best(spark, yearly, expected):
 def test_forecast_of_an_empty_table_is_empty(spark):
     given = spark.createDataFrame([], "PersonalType string, DT int, RegisterDate string, RealComp int")
     assert insights.spending_forecast(given).count() == 0
+
+
+def test_drug_forecast_knows_nothing_of_the_predicted_year(spark):
+    rows = [("x", 2017, 0, 10), ("x", 2018, 0, 30), ("y", 2017, 0, 10), ("y", 2018, 0, 10), ("x", 2018, 1, 99), ("z", 2019, 0, 4)]
+    predict = lambda more: {r.drugName: r for r in insights.drug_use_forecast(insights.yearly_drug_use(
+        spark.createDataFrame(rows + more, "drugName string, year int, type int, sum bigint"))).collect()}
+    found, other = predict([]), predict([("z", 2019, 0, 900), ("y", 2019, 0, 7)])
+    assert {d: r.backtest for d, r in found.items()} == {"x": 25.0, "y": 15.0, "z": 0.0} == {d: r.backtest for d, r in other.items()}
+    assert found["z"].forecast == 2.0 and found["x"].quantity_2018 == 30
+    empty = spark.createDataFrame([], "drugName string, year int, type int, sum bigint")
+    assert insights.drug_use_forecast(insights.yearly_drug_use(empty)).count() == 0
