@@ -112,6 +112,16 @@ def test_small_grid_marks_one_best(spark):
     assert all(best["rmse"] <= r["rmse"] for r in rows)
 
 
+def test_one_deep_tree_gives_the_errors_of_shallower_fits(spark):
+    data = regression.split_features(features.regression_features(read_table(spark, data_dir("sf0.01"), "hourly_usage"))).cache()
+    train, valid = data.where("split = 'train'"), data.where("split = 'validation'")
+    for settings in ({"maxBins": 30}, {"maxBins": 50, "minInstancesPerNode": 5, "minInfoGain": 0.3}):
+        found = regression.errors_by_depth(train, valid, [0, 3, 12, 25], **settings)
+        for depth, error in zip([0, 3, 12, 25], found):
+            alone = regression.tree_regressor(maxDepth=depth, **settings).fit(train).transform(valid)
+            assert regression.rmse(alone).first()["rmse"] == pytest.approx(error, rel=1e-9), depth
+
+
 def test_classifiers_on_flowers(spark):
     flowers = features.classification_features(read_table(spark, data_dir("sf0.01"), "flower_samples"))
     tree = clf.tree_classifier(flowers)
