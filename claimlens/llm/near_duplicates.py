@@ -9,8 +9,10 @@ prefix. So the work goes in steps, each on what the one before left:
 2. Order the rest by frequency and take each document's prefix. Documents with the
    same prefix and size form one group.
 3. Groups that share a prefix shingle fall into one cluster.
-4. Expand each cluster to its members and compare their whole sets. A large cluster
-   is compared in pairs of blocks, each in a task of its own.
+4. Expand each cluster to its members. A large cluster is split into blocks, and
+   each pair of blocks goes to a task of its own.
+5. There, keep the pairs that share a prefix shingle and are near enough in size,
+   and compare the whole sets of those that no earlier link has joined.
 
 Only as many links are returned as hold the similar documents together, never all
 pairs of a group of copies.
@@ -87,23 +89,43 @@ def _compare(percent: int):
         doc_ids = table["doc_id"].to_numpy()
         sizes = table["size"].to_numpy()
         lists = table["repeated"].combine_chunks()
-        counts = np.diff(lists.offsets.to_numpy())
+        counts = np.diff(lists.offsets.to_numpy()).astype(np.int64)
+        begins = np.cumsum(counts) - counts
         codes = np.unique(lists.flatten().to_numpy(), return_inverse=True)[1]
         owners = np.repeat(np.arange(len(doc_ids)), counts)
-        holders = owners[np.argsort(codes, kind="stable")]
-        ends = np.cumsum(np.bincount(codes))
-        begins = ends - np.diff(ends, prepend=0)
-        root = np.arange(len(doc_ids))
-        links, at = [], 0
-        for i, n in enumerate(counts):
-            own = codes[at : at + n]
-            at += n
-            shared = np.bincount(np.concatenate([holders[begins[c] : ends[c]] for c in own]), minlength=len(doc_ids))
-            near = np.flatnonzero(100 * shared >= percent * (sizes + sizes[i] - shared))
-            for r in np.unique(root[near]):
-                if r != root[i]:
-                    links.append((doc_ids[i], doc_ids[near[root[near] == r][0]]))
-                    root[root == r] = root[i]
+        # The prefix filter holds for any one order of the shingles. By frequency in this block it leaves the fewest pairs.
+        often = np.bincount(codes)
+        order = np.lexsort((codes, often[codes], owners))
+        length = counts + 1 + (-sizes * percent) // 100
+        first = order[np.arange(len(codes)) - begins[owners] < length[owners]]
+        first = first[often[codes[first]] > 1]
+        prefix, holder = codes[first], owners[first]
+        own = np.searchsorted(holder, np.arange(len(doc_ids) + 1))
+        by_code = np.argsort(prefix, kind="stable")
+        edges = np.searchsorted(prefix[by_code], np.arange(len(often) + 1))
+        holder = holder[by_code]
+        root, groups = np.arange(len(doc_ids)), [[i] for i in range(len(doc_ids))]
+        mine, links = np.zeros(len(often), bool), []
+        for i in range(len(doc_ids)):
+            shared_by = [holder[edges[c] : edges[c + 1]] for c in prefix[own[i] : own[i + 1]]]
+            met = np.unique(np.concatenate([h[np.searchsorted(h, i, "right") :] for h in shared_by])) if shared_by else root[:0]
+            small, large = np.minimum(sizes[met], sizes[i]), np.maximum(sizes[met], sizes[i])
+            met = met[(100 * small >= percent * large) & (root[met] != root[i])]
+            if not len(met):
+                continue
+            at = np.cumsum(counts[met]) - counts[met]
+            theirs = codes[np.repeat(begins[met] - at, counts[met]) + np.arange(counts[met].sum())]
+            whole = codes[begins[i] : begins[i] + counts[i]]
+            mine[whole] = True
+            shared = np.add.reduceat(mine[theirs], at, dtype=np.int64)
+            mine[whole] = False
+            near = met[100 * shared >= percent * (sizes[met] + sizes[i] - shared)]
+            for j in near:
+                if root[j] != root[i]:
+                    links.append((doc_ids[i], doc_ids[j]))
+                    less, more = sorted((root[i], root[j]), key=lambda r: len(groups[r]))
+                    root[groups[less]] = more
+                    groups[more] += groups[less]
         a, b = zip(*links) if links else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
