@@ -30,34 +30,30 @@ def text_measures(docs: DataFrame) -> DataFrame:
     3-word windows that occur at least twice in the text). NULL and empty texts
     have zero everywhere.
 
-    Repeated windows are found inside each row: a window becomes one number,
-    its hash in the upper bits and its position in the lower ones. After
-    sorting, equal windows are neighbours and still know their positions.
+    Repeated windows are found inside each row: a window becomes its 64-bit hash
+    and its position. After sorting, equal windows are neighbours and still know
+    their positions.
     """
     rows = docs.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("_text"))
     rows = rows.withColumn("_words", F.regexp_extract_all("_text", F.lit(WORD), F.lit(0)))
     rows = rows.withColumn("n_words", F.size("_words").cast("long"))
     lines = F.filter(F.split("_text", "\n", -1), lambda x: x.rlike(WORD))
     rows = rows.select(
-        "*", lines.alias("_lines"), F.length(F.bin("n_words")).alias("_bits"),
+        "*", lines.alias("_lines"),
         _length_without(F.col("_text"), SPACES).alias("word_chars"),
         _length_without(F.col("_text"), NOT_SYMBOL).alias("n_symbols"),
     )
     word = lambda i: F.get("_words", i)
     keys = F.transform(
         F.sequence(F.lit(0), F.col("n_words").cast("int") - WINDOW),
-        lambda i: F.call_function("shiftleft", F.xxhash64(*[word(i + k) for k in range(WINDOW)]), F.col("_bits"))
-        .bitwiseOR(i.cast("long")),
+        lambda i: F.struct(F.xxhash64(*[word(i + k) for k in range(WINDOW)]).alias("hash"), i.alias("at")),
     )
-    rows = rows.withColumn(
-        "_keys", F.when(F.col("n_words") > WINDOW, F.sort_array(keys)).otherwise(F.array().cast("array<bigint>")))
-    window = lambda key: F.call_function("shiftright", key, F.col("_bits"))
-    same = lambda key, i: F.coalesce(window(key) == window(F.get("_keys", i)), F.lit(False))
+    rows = rows.withColumn("_keys", F.when(F.col("n_words") > WINDOW, F.sort_array(keys)))
+    same = lambda key, i: F.coalesce(key["hash"] == F.get("_keys", i)["hash"], F.lit(False))
     twice = F.filter("_keys", lambda key, i: same(key, i - 1) | same(key, i + 1))
-    low = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_bits")) - 1
-    rows = rows.withColumn("_at", F.sort_array(F.transform(twice, lambda key: key.bitwiseAND(low))))
+    rows = rows.withColumn("_at", F.coalesce(F.sort_array(F.transform(twice, lambda key: key["at"])), F.array().cast("array<int>")))
     covered = F.transform("_at", lambda at, i: F.least(
-        F.lit(WINDOW).cast("long"), F.coalesce(F.get("_at", i + 1) - at, F.lit(WINDOW).cast("long"))))
+        F.lit(WINDOW), F.coalesce(F.get("_at", i + 1) - at, F.lit(WINDOW))))
     return rows.select(
         "doc_id", "source", "n_words", "word_chars", "n_symbols",
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
