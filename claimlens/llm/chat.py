@@ -81,19 +81,19 @@ def format_threads(messages: DataFrame, branches: int | None = None) -> DataFram
 
     A path's score is the mean of its messages' scores, NULL counting as 0. The
     best ``branches`` paths of each tree are kept, or all if None; ties go to the
-    earlier leaf. ``loss`` lists start and length, in code points, of each
+    earlier leaf. Messages with a NULL tree form one tree. ``loss`` lists start and length, in code points, of each
     assistant text within ``formatted``. An empty table gives an empty result.
     """
-    paths = reply_paths(messages)
-    rows = paths.join(messages.select("tree", "node", "role", "text", F.coalesce("score", F.lit(0.0)).alias("score")),
-                      ["tree", "node"])
+    # A struct is never NULL, so messages without a tree find each other too.
+    messages = messages.withColumn("tree", F.struct("tree"))
+    rows = reply_paths(messages).join(
+        messages.select("tree", "node", "role", "text", F.coalesce("score", F.lit(0.0)).alias("score")), ["tree", "node"])
+    scores = rows.groupBy("tree", "leaf").agg(F.avg("score").alias("score"))
+    order = Window.partitionBy("tree").orderBy(F.col("score").desc(), "leaf")
+    ranked = scores.select("tree", "leaf", F.row_number().over(order).alias("rank"))
     if branches is not None:
-        scores = rows.groupBy("tree", "leaf").agg(F.avg("score").alias("score"))
-        order = Window.partitionBy("tree").orderBy(F.col("score").desc(), "leaf")
-        chosen = scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= branches)
-        rows = rows.join(chosen.select("tree", "leaf", "rank"), ["tree", "leaf"])
-    else:
-        rows = rows.withColumn("rank", F.lit(None).cast("int"))
+        ranked = ranked.where(F.col("rank") <= branches)
+    rows = rows.join(ranked, ["tree", "leaf"])
     head = F.concat(F.lit(TURN), escape(F.col("role")), F.lit(TEXT))
     body = escape(F.col("text"))
     rows = rows.select("tree", "leaf", "rank", "distance", "role", head.alias("_head"), body.alias("_body"))
@@ -109,7 +109,7 @@ def format_threads(messages: DataFrame, branches: int | None = None) -> DataFram
     whole = placed.groupBy("tree", "leaf").agg(F.first("rank").alias("rank"),
                                                F.sort_array(F.collect_list("turn")).alias("turns"))
     return whole.select(
-        "tree", "leaf", "rank", F.array_join(F.transform("turns", lambda t: t["piece"]), "").alias("formatted"),
+        "tree.tree", "leaf", "rank", F.array_join(F.transform("turns", lambda t: t["piece"]), "").alias("formatted"),
         F.transform(F.filter("turns", lambda t: t["learned"]),
                     lambda t: F.struct(t["start"].cast("long").alias("start"), t["length"].cast("long").alias("length")))
         .alias("loss"),
