@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.functions import clamp_quantity, cohort, month_series, normalize_name, register_month
 
 MONTHS = [f"m{m}" for m in range(1, 13)]
 REPORT_COLUMNS = ["drugName", *MONTHS, "year", "type", "drugType", "sum"]
+MATRIX_PARTS = 4096  # parts of a matrix that are checked on their own
+CHECKSUM_PRIMES = (2**31 - 1, 2**31 - 19)
 
 
 def _catalogued(lines: DataFrame) -> DataFrame:
@@ -94,13 +96,7 @@ def drug_matrix(lines: DataFrame) -> DataFrame:
 
     Quantities are truncated to integers and summed without clamping returns.
     """
-    return (
-        _catalogued(lines)
-        .select("HosRegisterCode", normalize_name("DrugName").alias("drugName"),
-                F.col("Count").cast("bigint").alias("q"))
-        .groupBy("HosRegisterCode", "drugName")
-        .agg(F.sum("q").alias("quantity"))
-    )
+    return _quantities(lines).groupBy("HosRegisterCode", "drugName").agg(F.sum("quantity").alias("quantity"))
 
 
 def drug_matrix_wide(matrix: DataFrame, vocabulary: list[str]) -> DataFrame:
@@ -113,20 +109,55 @@ def drug_matrix_wide(matrix: DataFrame, vocabulary: list[str]) -> DataFrame:
     )
 
 
+def _quantities(lines: DataFrame) -> DataFrame:
+    """One row per catalogued line with its cell of the matrix and its whole quantity."""
+    return _catalogued(lines).select("HosRegisterCode", normalize_name("DrugName").alias("drugName"),
+                                     F.col("Count").cast("bigint").alias("quantity"))
+
+
+def _part() -> Column:
+    return F.pmod(F.xxhash64("HosRegisterCode"), F.lit(MATRIX_PARTS)).cast("int")
+
+
+def matrix_checksums(cells: DataFrame) -> DataFrame:
+    """Two checksums of the quantities in each part of a long matrix, whatever its order.
+
+    Every quantity is weighed with a hash of its cell before the sum. The lines that
+    make up a cell so give the same checksum as the cell itself, and no line has to be
+    grouped by cell. Sums are taken modulo a prime, which keeps them within 64 bits.
+    """
+    cell = F.struct("HosRegisterCode", "drugName")
+    weighed = [
+        F.pmod(F.pmod("quantity", F.lit(p)) * F.pmod(F.xxhash64(F.lit(p), cell), F.lit(p)), F.lit(p)).alias(f"c{i}")
+        for i, p in enumerate(CHECKSUM_PRIMES)
+    ]
+    sums = cells.where("quantity is not null").select(_part().alias("part"), *weighed).groupBy("part").agg(
+        *[F.sum(f"c{i}").alias(f"c{i}") for i in range(len(CHECKSUM_PRIMES))])
+    return sums.select("part", *[F.pmod(f"c{i}", F.lit(p)).alias(f"c{i}") for i, p in enumerate(CHECKSUM_PRIMES)])
+
+
+def differing_parts(a: DataFrame, b: DataFrame) -> DataFrame:
+    """The parts, at most MATRIX_PARTS, in which two long matrices have other checksums."""
+    sums = [f"c{i}" for i in range(len(CHECKSUM_PRIMES))]
+    both = matrix_checksums(a).unionByName(matrix_checksums(b).select("part", *[(-F.col(c)).alias(c) for c in sums]))
+    left = both.groupBy("part").agg(*[F.sum(c).alias(c) for c in sums])
+    return left.where(" or ".join(f"{c} != 0" for c in sums)).select("part")
+
+
 def reconcile_matrix(matrix: DataFrame, lines: DataFrame) -> DataFrame:
     """Cells where a stored long matrix differs from quantities recomputed from lines.
 
-    Cells absent on one side count as 0; equal cells are not returned.
+    Cells absent on one side count as 0; equal cells are not returned. Checksums are
+    compared first, and only admissions in parts that differ are looked at cell by cell.
     """
-    stored = matrix.groupBy("HosRegisterCode", "drugName").agg(F.sum("quantity").alias("matrix_value"))
-    fresh = drug_matrix(lines).withColumnRenamed("quantity", "recomputed")
-    both = stored.join(fresh, ["HosRegisterCode", "drugName"], "full_outer").select(
-        "HosRegisterCode",
-        "drugName",
-        F.coalesce("matrix_value", F.lit(0).cast("bigint")).alias("matrix_value"),
-        F.coalesce("recomputed", F.lit(0).cast("bigint")).alias("recomputed"),
-    )
-    return both.where(F.col("matrix_value") != F.col("recomputed"))
+    fresh = _quantities(lines)
+    parts = F.broadcast(differing_parts(matrix, fresh))
+    zero = F.lit(0).cast("bigint")
+    sides = matrix.select("HosRegisterCode", "drugName", F.col("quantity").alias("matrix_value"), zero.alias("recomputed")).unionByName(
+        fresh.select("HosRegisterCode", "drugName", zero.alias("matrix_value"), F.col("quantity").alias("recomputed")))
+    cells = sides.withColumn("part", _part()).join(parts, "part", "left_semi").groupBy("HosRegisterCode", "drugName").agg(
+        *[F.coalesce(F.sum(c), zero).alias(c) for c in ("matrix_value", "recomputed")])
+    return cells.where("matrix_value != recomputed")
 
 
 def drug_notes(lines: DataFrame) -> DataFrame:

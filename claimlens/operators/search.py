@@ -6,7 +6,9 @@ text, so quotes and SQL in a value are plain characters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimlens.functions import format_date
@@ -61,6 +63,29 @@ def paginate(results: DataFrame, page: int = 1, limit: int = 20, order=PAGE_ORDE
     )
 
 
+def _after(order, last: Mapping) -> Column:
+    """Whether a row comes after ``last`` in ascending order of the keys, NULL first."""
+    beyond, level = F.lit(False), F.lit(True)
+    for key in order:
+        value = F.lit(last[key])
+        more = F.col(key).isNotNull() if last[key] is None else F.coalesce(F.col(key) > value, F.lit(False))
+        beyond, level = beyond | (level & more), level & F.col(key).eqNullSafe(value)
+    return beyond
+
+
+def next_page(results: DataFrame, last: Row | None = None, limit: int = 20, order=PAGE_ORDER) -> DataFrame:
+    """The page that follows the row ``last``, or the first page without one.
+
+    ``last`` is the last row of the page before, from here or from ``paginate``. Earlier
+    rows are filtered out, not sorted again, so any page costs what the first one does.
+    The keys in ``order`` must tell all rows apart.
+    """
+    if last is None:
+        return paginate(results, 1, limit, order)
+    page = paginate(results.where(_after(order, last.asDict())), 1, limit, order)
+    return page.withColumn("row", (F.col("row") + F.lit(last["row"])).cast("int"))
+
+
 def patient_history(results: DataFrame, limit: int = 20) -> DataFrame:
     """The first ``limit`` matching admissions grouped by patient ID.
 

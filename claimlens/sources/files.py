@@ -1,12 +1,14 @@
 """File sinks and scans: headed CSV and Parquet, with faithful round trips.
 
 CSV options are explicit: no whitespace trimming, NULL and empty string kept
-apart, multi-line values allowed, UTF-8. Every column is read back as text.
+apart, UTF-8. Every column is read back as text. Line breaks inside values are
+written as two other characters, so each line is a row and several tasks can read
+one large file.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -19,28 +21,49 @@ CSV_OPTIONS = {
     "emptyValue": '""',
     "quoteAll": "false",
     "escape": '"',
-    "multiLine": "true",
 }
 
+# What stands for the escape character itself and for line breaks in CSV values.
+ESCAPE = "\u001b"
+ESCAPED = {ESCAPE: ESCAPE + "0", "\n": ESCAPE + "n", "\r": ESCAPE + "r"}
+
+
+def _escape(value: Column) -> Column:
+    for plain, code in ESCAPED.items():
+        value = F.replace(value, F.lit(plain), F.lit(code))
+    return value
+
+
+def _unescape(value: Column) -> Column:
+    plain_text = value
+    for plain, code in reversed(ESCAPED.items()):
+        plain_text = F.replace(plain_text, F.lit(code), F.lit(plain))
+    return F.when(F.contains(value, F.lit(ESCAPE)), plain_text).otherwise(value)
+
 
 def write_csv(df: DataFrame, path: str, n_files: int | None = None, mode: str = "overwrite") -> str:
     """Write ``df`` as headed CSV, optionally as exactly ``n_files`` parts."""
-    out = df.repartition(n_files) if n_files else df
+    texts = {f.name for f in df.schema if isinstance(f.dataType, StringType)}
+    out = df.select(*[_escape(F.col(f"`{c}`")).alias(c) if c in texts else F.col(f"`{c}`") for c in df.columns])
+    out = out.repartition(n_files) if n_files else out
     out.write.mode(mode).options(**CSV_OPTIONS).csv(path)
     return path
 
 
-def read_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, columns: list[str] | None = None, multi_line: bool = False) -> DataFrame:
     """Scan headed CSV with every column as text.
 
-    With ``columns`` the schema is fixed up front, so no inference pass runs.
+    With ``columns`` the schema is fixed up front, so no inference pass runs. Files of
+    other programs that have line breaks inside quoted values need ``multi_line``; each
+    such file is read by a single task.
     """
     # Unquoted empty fields are NULL and quoted ones ("") the empty string; the
     # read-side NULL token is a control character that text never equals.
-    reader = spark.read.options(**{**CSV_OPTIONS, "nullValue": "\u0001", "emptyValue": ""})
+    reader = spark.read.options(**{**CSV_OPTIONS, "nullValue": "\u0001", "emptyValue": "", "multiLine": str(multi_line).lower()})
     if columns:
         reader = reader.schema(StructType([StructField(c, StringType()) for c in columns]))
-    return reader.csv(path)
+    table = reader.csv(path)
+    return table.select(*[_unescape(F.col(f"`{c}`")).alias(c) for c in table.columns])
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> str:

@@ -85,6 +85,20 @@ def test_reconcile_matrix_finds_planted_change(spark):
     diff = drugs.reconcile_matrix(planted, lines).collect()
     assert [(r["HosRegisterCode"], r["drugName"], r["matrix_value"] - r["recomputed"]) for r in diff] == [
         (cell["HosRegisterCode"], cell["drugName"], 5)]
+    assert drugs.differing_parts(matrix, drugs.drug_matrix(lines)).count() == 0
+    assert drugs.differing_parts(planted, matrix).count() == 1
+
+
+def test_reconcile_matrix_covers_missing_negative_and_split_cells(spark):
+    lines = spark.createDataFrame(
+        [("A", "x", 3), ("A", "x", -5), ("B", "y", 4), ("C", "z", None), ("D", "0", 9), ("E", "w", 0)],
+        "HosRegisterCode string, DrugName string, Count int")
+    stored = "HosRegisterCode string, drugName string, quantity bigint"
+    same = spark.createDataFrame([("A", "x", -2), ("B", "y", 1), ("B", "y", 3)], stored)
+    assert drugs.reconcile_matrix(same, lines).collect() == []
+    other = spark.createDataFrame([("A", "x", 2), ("F", "v", 7)], stored)
+    assert sorted(map(tuple, drugs.reconcile_matrix(other, lines).collect())) == [
+        ("A", "x", 2, -2), ("B", "y", 0, 4), ("F", "v", 7, 0)]
 
 
 def test_split_is_independent_of_partitioning(spark):

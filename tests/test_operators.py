@@ -186,6 +186,17 @@ def test_paginate_pages_are_stable_and_disjoint(spark):
     assert search.paginate(df, 2, 20).collect() == pages[1]
 
 
+def test_next_page_continues_where_the_last_one_ended(spark):
+    import datetime as dt
+    rows = [(f"Z{i:03d}" if i else None, dt.date(2019, 1, i % 5) if i % 5 else None) for i in range(47)]
+    df = spark.createDataFrame(rows, "HosRegisterCode string, InHosDate date").repartition(4)
+    last, seen = None, []
+    while page := search.next_page(df, last, 9).collect():
+        seen += page
+        last = page[-1]
+    assert seen == search.paginate(df, 1, 100).collect()
+
+
 def test_search_binds_value_as_text(spark):
     df = spark.createDataFrame([("x' OR '1'='1", "Z1"), ("y", "Z2")], "Name string, HosRegisterCode string")
     for c in search.SEARCH_COLUMNS:

@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from claimlens.functions import lenient_cast, repair_age
 from claimlens.operators import basic
 from claimlens.sources import files
@@ -18,6 +20,27 @@ def test_csv_round_trip_keeps_null_empty_spaces_and_newlines(spark):
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
 
 
+def test_large_csv_is_read_by_several_tasks(spark):
+    rows = [(str(i), "first\r\nsecond \x1bn \\n", None if i % 3 else "") for i in range(5000)]
+    df = spark.createDataFrame(rows, "id string, note string, more string")
+    path = files.write_csv(df, tempfile.mkdtemp(prefix="run-csv-") + "/t", 1)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        back = files.read_csv(spark, path, df.columns)
+        tasks = back.select(F.spark_partition_id()).distinct().count()
+        assert tasks > 4 and sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_csv_of_other_programs_may_break_lines_in_quotes(spark):
+    folder = tempfile.mkdtemp(prefix="run-csv-")
+    with open(os.path.join(folder, "part.csv"), "w", encoding="utf-8") as fh:
+        fh.write('a,b\n1,"two\nlines"\n')
+    assert [tuple(r) for r in files.read_csv(spark, folder, multi_line=True).collect()] == [("1", "two\nlines")]
+
+
 def test_read_tsv_pads_and_truncates(spark):
     folder = tempfile.mkdtemp(prefix="run-tsv-")
     with open(os.path.join(folder, "part.txt"), "w", encoding="utf-8") as fh:
