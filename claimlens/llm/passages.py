@@ -1,8 +1,9 @@
 """Remove passages that already stand earlier in the corpus, byte by byte.
 
 A byte goes if some ``LENGTH`` bytes around it occur earlier too. That is read off
-a suffix array: among the suffixes that agree in their first ``LENGTH`` bytes, all
-but the one at the smallest position have a previous factor of that length.
+an array of longest previous factors: how much each suffix has in common with any
+that begins earlier. In suffix order, only the nearest suffixes with a smaller
+position, one on either side, have to be looked at for that.
 
 One suffix array of a whole corpus fits in no machine, so the suffixes are dealt
 out. Every stretch of ``LENGTH`` bytes has an anchor, the least hash of the short
@@ -135,31 +136,60 @@ def _cut(bits: int):
     return cut
 
 
-def suffix_ranks(text: np.ndarray) -> np.ndarray:
-    """Rank of every suffix of ``text`` by its first LENGTH bytes, from ranks by 8, 16, 32 and 64 bytes."""
+def suffix_order(text: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the suffixes that begin ``at``, by their first LENGTH bytes, and the 8 bytes from every place as a number.
+
+    Ranks by 8 bytes give those by 16, 32 and 64. Equal suffixes come in random order,
+    which keeps the search for smaller positions short.
+    """
     padded = np.concatenate([text, np.zeros(LENGTH, np.uint8)]).astype(np.uint64)
-    first = padded[: len(padded) - 7].copy()
+    words = padded[: len(padded) - 7].copy()
     for i in range(1, 8):
-        first = (first << np.uint64(8)) | padded[i : len(padded) - 7 + i]
-    rank = np.unique(first, return_inverse=True)[1]
-    for step in (8, 16, 32, LENGTH - 64):
+        words = (words << np.uint64(8)) | padded[i : len(padded) - 7 + i]
+    rank = np.unique(words, return_inverse=True)[1]
+    for step in (8, 16, 32):
         both = rank[:-step].astype(np.int64) * (int(rank.max()) + 1) + rank[step:]
         rank = np.unique(both, return_inverse=True)[1]
-    return rank[: len(text)]
+    mixed = np.random.default_rng(11).permutation(len(at))
+    both = rank[at[mixed]].astype(np.int64) * (int(rank.max()) + 1) + rank[at[mixed] + LENGTH - 64]
+    return mixed[np.argsort(both)], words
+
+
+def previous_smaller(values: np.ndarray) -> np.ndarray:
+    """Where the nearest smaller value before each one stands; -1 if there is none."""
+    found = np.arange(-1, len(values) - 1)
+    left = np.arange(1, len(values))
+    while len(left := left[(found[left] >= 0) & (values[found[left]] >= values[left])]):
+        # Whatever lies between a value and the one found for it is no smaller, so it can be skipped.
+        found[left] = found[found[left]]
+    return found
 
 
-def has_previous_factor(ranks: np.ndarray, docs: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Which suffixes, given in corpus order, have LENGTH bytes in common with an earlier one.
+def shared_bytes(words: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """How many bytes, up to LENGTH, the suffixes at ``a`` and ``b`` have in common."""
+    shared, left = np.full(len(a), LENGTH), np.arange(len(a))
+    for step in (*range(0, LENGTH - 8, 8), LENGTH - 8):
+        differ = words[a[left] + step] ^ words[b[left] + step]
+        ends = differ != 0
+        shared[left[ends]] = step + sum((differ[ends] >> np.uint64(bits)) == 0 for bits in range(56, 0, -8))
+        left = left[~ends]
+    return shared
 
-    In suffix order, with equal ranks by position, the previous smaller position
-    is the neighbour before, and the first of equal ranks is the earliest of all.
+
+def previous_factors(text: np.ndarray, at: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Length of the longest factor, up to LENGTH bytes, that each suffix ``at`` has in common with an earlier one.
+
+    ``places`` are the suffixes' positions in the corpus. Of all suffixes with smaller
+    positions, the nearest on either side in suffix order has the most in common.
     """
-    order = np.argsort(ranks, kind="stable")
-    first = np.concatenate([[True], ranks[order][1:] != ranks[order][:-1]])
-    earliest = order[np.flatnonzero(first)[np.cumsum(first) - 1]]
-    previous = np.empty_like(order)
-    previous[order] = earliest
-    return (docs[previous] != docs) | (places[previous] != places)
+    order, words = suffix_order(text, at)
+    sorted_places, factors = places[order], np.zeros(len(at), np.int64)
+    after = len(order) - 1 - previous_smaller(sorted_places[::-1])[::-1]
+    for near in (previous_smaller(sorted_places), np.where(after < len(order), after, -1)):
+        has = near >= 0
+        own = order[has]
+        factors[own] = np.maximum(factors[own], shared_bytes(words, at[own], at[order[near[has]]]))
+    return factors
 
 
 def _compare(table: pa.Table) -> pa.Table:
@@ -170,10 +200,10 @@ def _compare(table: pa.Table) -> pa.Table:
     gone, seen, left = [], {}, []
     for i, text in enumerate(texts):
         j = seen.setdefault((anchor[i], text), i)
-        if j == i:
-            left.append(i)
-        elif (doc[j], start[j]) != (doc[i], start[i]):
+        if (doc[j], start[j]) != (doc[i], start[i]):
             gone.append((row[i], start[i], start[i] + len(text)))
+        elif j == i or row[j] != row[i]:
+            left.append(i)
     left = np.array(left, np.int64)
     if len(left):
         # An anchor with one text left has nothing more to compare, unless that text repeats itself.
@@ -187,13 +217,14 @@ def _compare(table: pa.Table) -> pa.Table:
         if edge < len(left) and lengths[begin:edge].sum() < ORDERED_BYTES:
             continue
         group, size = left[begin:edge], lengths[begin:edge]
-        ranks = suffix_ranks(np.frombuffer(b"".join(texts[i] for i in group), np.uint8))
         owner = np.repeat(np.arange(len(group)), size)
         inner = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
         at = np.flatnonzero(inner <= size[owner] - LENGTH)
-        # Corpus order: anchors don't matter here, as equal stretches have the same one.
-        old = has_previous_factor(ranks[at], doc[group][owner[at]], (start[group][owner] + inner)[at])
-        hits = at[old]
+        # Documents are numbered in order, so that one number tells a suffix's position.
+        docs = np.unique(doc[group], return_inverse=True)[1].astype(np.int64) << 40
+        places = (docs + start[group])[owner[at]] + inner[at]
+        text = np.frombuffer(b"".join(texts[i] for i in group), np.uint8)
+        hits = at[previous_factors(text, at, places) >= LENGTH]
         runs = np.flatnonzero(np.concatenate([[True], (np.diff(hits) != 1) | (np.diff(owner[hits]) != 0)])) if len(hits) else []
         for a, b in zip(runs, [*runs[1:], len(hits)]):
             i, first, last = group[owner[hits[a]]], inner[hits[a]], inner[hits[b - 1]]
