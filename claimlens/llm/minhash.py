@@ -23,6 +23,7 @@ band or with an unlikely signature, at most about one in a million at the thresh
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Iterator
 from math import comb
 
@@ -94,18 +95,20 @@ def _similar(shared: Column, a: Column, b: Column, percent: int) -> Column:
 def join_spread(rows: DataFrame, lookup: DataFrame, key: str, by: str) -> DataFrame:
     """Inner join of ``rows`` with ``lookup``, one row per ``key``, where one key may hold most rows.
 
-    Keys with over a thousandth of all rows, of which there are under a thousand, are
-    broadcast. Their rows are dealt out by ``by``, and their lookup rows repeated.
+    Rows of keys with over a thousandth of all rows are dealt out by ``by``, and their
+    lookup rows repeated. There are under a thousand such keys, so their hashes become
+    part of the query, grouped by the number of parts, a power of two.
     """
-    total = max(1, rows.count())
-    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("parts")).where(F.col("parts") * HOT_SHARE > total)
-    # A row without a key, which matches nothing, keeps the plan the same where no key is that frequent.
-    counts = counts.unionByName(counts.sparkSession.range(1).select(F.lit(None).cast(counts.schema[key].dataType).alias(key), F.lit(0).alias("parts")))
-    hot = F.broadcast(stored(counts.select(key, F.ceil(F.col("parts") * HOT_SHARE / total).cast("int").alias("parts")), "hot-keys"))
-    part = F.when(F.col("parts").isNotNull(), F.pmod(F.xxhash64(by), F.col("parts"))).otherwise(0).cast("int")
-    dealt = rows.join(hot, key, "left").withColumn("part", part).drop("parts")
-    parts = F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)
-    return dealt.join(lookup.join(hot, key, "left").withColumn("part", F.explode(parts)).drop("parts"), [key, "part"]).drop("part")
+    total, name = rows.count(), F.xxhash64(key)
+    hot = rows.groupBy(name.alias("name")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") * HOT_SHARE > total).collect()
+    names = defaultdict(list)
+    for found in hot:
+        names[1 << (found["n"] * HOT_SHARE // total).bit_length()].append(found["name"])
+    parts = F.lit(1)
+    for size, keys in sorted(names.items()):
+        parts = F.when(name.isin(keys), F.lit(size)).otherwise(parts)
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64(by), parts).cast("int"))
+    return dealt.join(lookup.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))), [key, "part"]).drop("part")
 
 
 def _texts(docs: DataFrame) -> DataFrame:

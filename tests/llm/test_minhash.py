@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from claimlens.llm import minhash
 from tests.llm import brute
@@ -60,3 +61,11 @@ def test_signatures_estimate_similarity():
     sets = [RNG.integers(0, 2**63, 1_000, dtype=np.uint64) for _ in range(40)]
     equal = [np.mean(minhash.signature(x) == minhash.signature(np.concatenate([x[:900], y[:100]]))) for x, y in zip(sets, sets[1:] + sets[:1])]
     assert np.mean(equal) == pytest.approx(900 / 1_100, abs=0.02)
+
+
+def test_join_spread_deals_hot_keys_out_and_keeps_every_row(spark):
+    rows = spark.range(6000).select(F.when(F.col("id") % 3 == 0, F.lit(-1)).when(F.col("id") % 100 == 1, None).otherwise(F.col("id")).alias("key"), "id")
+    lookup = rows.select("key").distinct().withColumn("value", F.col("key") * 2)
+    got = minhash.join_spread(rows, lookup, "key", "id")
+    want = rows.where("key is not null").withColumn("value", F.col("key") * 2)
+    assert sorted(map(tuple, got.select("key", "id", "value").collect())) == sorted(map(tuple, want.collect()))
