@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,14 +19,19 @@ SPACES = r"[\x20\x09-\x0D]+"
 _scratch: list[list[str]] = []
 
 
-def stored(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
+# Tasks hold whole row groups in memory. By default, Parquet measures one for the first time after 100 rows.
+LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+
+
+def stored(df: DataFrame, name: str, compression: str | None = None, large_rows: bool = False) -> DataFrame:
     """Write ``df`` to a new folder under the session's shared folder and read it back.
 
     This cuts the lineage: later jobs and retries after a lost executor read
-    the files instead of repeating the work.
+    the files instead of repeating the work. Rows of a megabyte or more need
+    ``large_rows``, which keeps the files' row groups small.
     """
     path = f"{run_dir(df.sparkSession, name)}/{name}"
-    df.write.parquet(path, compression=compression)
+    df.write.options(**LARGE_ROWS if large_rows else {}).parquet(path, compression=compression)
     if _scratch:
         _scratch[-1].append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -53,6 +59,14 @@ def stored_alone(make: Callable[[], DataFrame], name: str) -> DataFrame:
     return spark.read.schema(out.schema).parquet(path)
 
 
+def smaller_batches(batches: Iterator[pa.RecordBatch], most_bytes: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``most_bytes``, for work that takes many times the memory of its input."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * most_bytes // max(1, batch.nbytes))
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def word_count(text: Column) -> Column:
     """Number of words in a text; 0 for NULL."""
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")

@@ -80,7 +80,7 @@ def build_index(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist([_segment(number, doc_ids, words)], schema)
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.spark_partition_id().alias("task"))
-    return stored(rows.mapInArrow(index, SEGMENT), "phrase-index")
+    return stored(rows.mapInArrow(index, SEGMENT), "phrase-index", large_rows=True)
 
 
 def phrase_windows(items: list[tuple[str | None, str | None]], size: int) -> dict[tuple[bytes, ...], set]:
