@@ -36,9 +36,10 @@ def keep_one_per_key(
     for c in others:
         order += _nulls_last(F.col(c))
     fields = [o.alias(f"o{i}") for i, o in enumerate(order)]
-    row = F.struct(*[F.col(c) for c in others]).alias("row")
-    picked = df.groupBy(*keys).agg(F.min(F.struct(*fields, row)).alias("best"))
-    return picked.select(*keys, *[F.col(f"best.row.{c}").alias(c) for c in others]).select(*df.columns)
+    picked = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("best"))
+    # The columns' values are part of the order, each after its NULL flag, so they needn't be carried a second time.
+    first = len(order) - 2 * len(others) + 1
+    return picked.select(*keys, *[F.col(f"best.o{first + 2 * i}").alias(c) for i, c in enumerate(others)]).select(*df.columns)
 
 
 def dedupe_persons(persons: DataFrame) -> DataFrame:

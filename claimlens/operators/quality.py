@@ -85,7 +85,8 @@ def reconcile_settlements(register: DataFrame, costs: DataFrame, details: DataFr
 
     The latest settlement's total must equal its reimbursed plus self-paid part,
     and the sum of the code's prescription lines. Equal lines count once; they
-    are found by all their columns, so a long admission is spread over tasks.
+    are found by a digest of all their columns, so a long admission is spread over
+    tasks and whole lines are not shuffled.
     """
     amount = lambda c: F.coalesce(lenient_decimal(c), F.lit(0))
     has_code = F.col("HosRegisterCode").isNotNull()
@@ -93,8 +94,9 @@ def reconcile_settlements(register: DataFrame, costs: DataFrame, details: DataFr
     settled = latest_settlements(costs).select(
         "HosRegisterCode", F.lit(True).alias("settled"), amount("TotalFee").cast("decimal(18,4)").alias("TotalFee"),
         (amount("RealComp") + amount("SelfPay")).cast("decimal(18,4)").alias("PaidFee"))
-    lines = details.where(has_code).distinct().groupBy("HosRegisterCode").agg(
-        F.sum(amount("FeeSum")).cast("decimal(18,4)").alias("LineFee"))
+    digest = F.unhex(F.md5(F.to_json(F.struct(*details.columns))))
+    lines = details.where(has_code).select("HosRegisterCode", "FeeSum", digest.alias("line")).distinct().groupBy(
+        "HosRegisterCode").agg(F.sum(amount("FeeSum")).cast("decimal(18,4)").alias("LineFee"))
     found = registered.join(settled, "HosRegisterCode", "full").join(lines, "HosRegisterCode", "full").select(
         "HosRegisterCode", *[F.coalesce(c, F.lit(False)).alias(c) for c in ("registered", "settled")],
         "TotalFee", "PaidFee", "LineFee")
