@@ -45,6 +45,8 @@ def admission_documents(lines: DataFrame, most_lines: int = MOST_LINES) -> DataF
     """
     rows = lines.select(*PERSON_FIELDS, *ITEM_FIELDS)
     large = rows.groupBy("HosRegisterCode").agg(F.ceil(F.count(F.lit(1)) / most_lines).alias("tasks")).where("tasks > 1")
+    # These are at most one in ``most_lines`` lines, so the lines of the others need no shuffle to be told apart.
+    large = F.broadcast(large)
     one = F.lit(1).cast("long")
     whole = rows.join(large, "HosRegisterCode", "left_anti").withColumns({"part": one, "parts": one})
     split = _numbered(rows.join(large, "HosRegisterCode"), most_lines).select(*whole.columns)

@@ -135,7 +135,7 @@ def admission_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one nested document per admission, with its line items, and return the collection."""
     out = f"{run_dir(spark, 'admission-docs')}/admissions"
     found = documents.admission_documents(claim_lines(spark, data_dir))
-    write_documents(found, out)
+    write_documents(found, out, options={"compression": "gzip"})
     return find_documents(spark, out, found.schema)
 
 
