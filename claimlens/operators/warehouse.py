@@ -141,6 +141,21 @@ def admission_table(
     return admissions.select(*ADMISSION_COLUMNS)
 
 
+def plain_lines(prescription_detail: DataFrame) -> DataFrame:
+    """The columns of raw prescription lines that the wide table has, before any name is looked up."""
+    return prescription_detail.select(
+        "HosRegisterCode", "ItemCode", "ItemName", "ItemType", "DrugCatalog", "Count", "FeeSum",
+        "AllowedComp", "UnallowedComp", "CompRatio",
+    )
+
+
+def name_items(lines: DataFrame, code_dictionary: DataFrame, drug_catalog: DataFrame, treat_item: DataFrame) -> DataFrame:
+    """Add decoded item and expense types and catalog names to plain lines."""
+    lines = decode_dictionary(lines, code_dictionary, ITEM_TYPE_DICT, "ItemType", "ItemType_Name")
+    lines = decode_dictionary(lines, code_dictionary, EXPENSE_TYPE_DICT, "DrugCatalog", "Expense_Type_Name")
+    return join_item_catalog(lines, drug_catalog, treat_item)
+
+
 def line_table(
     prescription_detail: DataFrame,
     code_dictionary: DataFrame,
@@ -148,14 +163,8 @@ def line_table(
     treat_item: DataFrame,
 ) -> DataFrame:
     """Raw prescription lines with decoded item and expense types and catalog names."""
-    lines = prescription_detail.select(
-        "HosRegisterCode", "ItemCode", "ItemName", "ItemType", "DrugCatalog", "Count", "FeeSum",
-        "AllowedComp", "UnallowedComp", "CompRatio",
-    )
-    lines = decode_dictionary(lines, code_dictionary, ITEM_TYPE_DICT, "ItemType", "ItemType_Name")
-    lines = decode_dictionary(lines, code_dictionary, EXPENSE_TYPE_DICT, "DrugCatalog", "Expense_Type_Name")
-    lines = join_item_catalog(lines, drug_catalog, treat_item)
-    return lines.select("HosRegisterCode", *LINE_COLUMNS)
+    named = name_items(plain_lines(prescription_detail), code_dictionary, drug_catalog, treat_item)
+    return named.select("HosRegisterCode", *LINE_COLUMNS)
 
 
 def join_prescriptions(admissions: DataFrame, lines: DataFrame) -> DataFrame:
@@ -168,14 +177,16 @@ def join_prescriptions(admissions: DataFrame, lines: DataFrame) -> DataFrame:
     (reduced map-side, so a hot admission costs one row). The flag join sits
     above the admission subplan, so both branches share that subplan.
     """
+    own = [c for c in lines.columns if c != "HosRegisterCode"]
     keys = (lines.where(F.col("HosRegisterCode").isNotNull()).select("HosRegisterCode").distinct()
             .withColumn("has_lines", F.lit(True)))
-    with_lines = lines.join(admissions, "HosRegisterCode", "inner")
+    # A broadcast would leave all this work to the few tasks that scan the lines.
+    with_lines = lines.join(admissions.hint("merge"), "HosRegisterCode", "inner")
     flagged = admissions.join(keys, "HosRegisterCode", "left")
     without_lines = flagged.where(F.col("has_lines").isNull()).select(
-        *ADMISSION_COLUMNS, *[F.lit(None).cast("string").alias(c) for c in LINE_COLUMNS]
+        *ADMISSION_COLUMNS, *[F.lit(None).cast("string").alias(c) for c in own]
     )
-    return with_lines.select(*WIDE_COLUMNS).unionByName(without_lines)
+    return with_lines.select(*ADMISSION_COLUMNS, *own).unionByName(without_lines)
 
 
 def build_wide_table(
@@ -190,11 +201,12 @@ def build_wide_table(
 ) -> DataFrame:
     """One raw 30-column text row per prescription line of each admission.
 
-    Each input keeps one row per key first; repeated lines stay.
+    Each input keeps one row per key first; repeated lines stay. Names of items are
+    looked up after the join with the admissions, so that it shuffles only codes.
     """
     admissions = admission_table(hos_register, hos_cost, personal_record, canton, code_dictionary)
-    lines = line_table(prescription_detail, code_dictionary, drug_catalog, treat_item)
-    return join_prescriptions(admissions, lines)
+    lines = join_prescriptions(admissions, plain_lines(prescription_detail))
+    return name_items(lines, code_dictionary, drug_catalog, treat_item).select(*WIDE_COLUMNS)
 
 
 def _cleaned(df: DataFrame, columns: list[str]) -> DataFrame:

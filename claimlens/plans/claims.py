@@ -20,15 +20,15 @@ from claimlens.operators.warehouse import (
     ADMISSION_COLUMNS,
     WIDE_COLUMNS,
     admission_table,
+    build_wide_table,
     clean_admission_rows,
     clean_claims,
-    join_prescriptions,
     line_table,
     name_diseases,
 )
 from claimlens.plans.warehouse import noted_source
 from claimlens.sources.files import read_csv, read_parquet
-from claimlens.sources.tables import read_table
+from claimlens.sources.tables import CLAIM_TABLES, read_table
 
 WAREHOUSE_SETTING = "claimlens.warehouse.dir"
 
@@ -72,7 +72,7 @@ def wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = stored_table(spark, data_dir, "wide")
     if stored:
         return read_csv(spark, stored, WIDE_COLUMNS)
-    return join_prescriptions(raw_admissions(spark, data_dir), raw_lines(spark, data_dir))
+    return build_wide_table(*[_t(spark, data_dir, n) for n in CLAIM_TABLES])
 
 
 def claim_lines(spark: SparkSession, data_dir: str) -> DataFrame:
