@@ -98,7 +98,7 @@ def streaming_settlement_totals(spark: SparkSession, data_dir: str) -> DataFrame
 
 def build_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the claim sources into the raw wide table and store it as headed CSV."""
-    path = files.write_csv(wide_table(spark, data_dir), f"{run_dir(spark, 'wide')}/wide")
+    path = files.write_csv(wide_table(spark, data_dir), f"{run_dir(spark, 'wide')}/wide", compression="gzip")
     return files.read_csv(spark, path, WIDE_COLUMNS)
 
 

@@ -41,12 +41,17 @@ def _unescape(value: Column) -> Column:
     return F.when(F.contains(value, F.lit(ESCAPE)), plain_text).otherwise(value)
 
 
-def write_csv(df: DataFrame, path: str, n_files: int | None = None, mode: str = "overwrite") -> str:
-    """Write ``df`` as headed CSV, optionally as exactly ``n_files`` parts."""
+def write_csv(df: DataFrame, path: str, n_files: int | None = None, mode: str = "overwrite",
+              compression: str | None = None) -> str:
+    """Write ``df`` as headed CSV, optionally as exactly ``n_files`` parts.
+
+    A file compressed with gzip is read by a single task, so that suits tables
+    that are written as many files.
+    """
     texts = {f.name for f in df.schema if isinstance(f.dataType, StringType)}
     out = df.select(*[_escape(F.col(f"`{c}`")).alias(c) if c in texts else F.col(f"`{c}`") for c in df.columns])
     out = out.repartition(n_files) if n_files else out
-    out.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    out.write.mode(mode).options(**CSV_OPTIONS).csv(path, compression=compression)
     return path
 
 
