@@ -68,7 +68,9 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, out_dir: str, resume:
     made_from = (data_dir.rstrip("/"), state)
 
     def wide() -> None:
-        write_csv(build_wide_table(*[read_table(spark, data_dir, t) for t in CLAIM_TABLES]), paths["wide"], wide_files)
+        # Each line repeats its admission, so the text shrinks a lot. A few large files stay plain, for several tasks to read.
+        write_csv(build_wide_table(*[read_table(spark, data_dir, t) for t in CLAIM_TABLES]), paths["wide"], wide_files,
+                  compression=None if wide_files else "gzip")
 
     def lines() -> None:
         write_parquet(clean_claims(read_csv(spark, paths["wide"], WIDE_COLUMNS)), paths["lines"], partition_by=["DT"])
