@@ -136,6 +136,20 @@ def test_one_deep_tree_gives_the_errors_of_shallower_fits(spark):
             assert regression.rmse(alone).first()["rmse"] == pytest.approx(error, rel=1e-9), depth
 
 
+def test_grid_fits_one_tree_for_all_depths_and_gains(spark, monkeypatch):
+    data = features.regression_features(read_table(spark, data_dir("sf0.01"), "hourly_usage"))
+    fits, regressor = [], regression.tree_regressor
+    monkeypatch.setattr(regression, "tree_regressor", lambda **settings: fits.append(settings) or regressor(**settings))
+    grid = {"maxDepth": [3, 12], "maxBins": [30], "minInstancesPerNode": [3], "minInfoGain": [0.0, 0.5, 200.0]}
+    rows = regression.grid_search(data, grid=grid).collect()
+    assert len(fits) == 1 and len(rows) == 6
+    split = regression.split_features(data).cache()
+    for r in rows:
+        alone = regressor(**{s: r[s] for s in regression.SETTINGS}).fit(split.where("split = 'train'"))
+        error = regression.rmse(alone.transform(split.where("split = 'validation'"))).first()["rmse"]
+        assert r["rmse"] == pytest.approx(error, rel=1e-9), r
+
+
 def test_classifiers_on_flowers(spark):
     flowers = features.classification_features(read_table(spark, data_dir("sf0.01"), "flower_samples"))
     tree = clf.tree_classifier(flowers)
