@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlens.llm.common import stored
+from claimlens.llm.common import smaller_batches, stored
 
 SCALE = 20  # frequencies add up to 2**SCALE, so a vocabulary can have up to a million ids
 LANES = 512
@@ -167,7 +167,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, kind: str) -> Da
         plain = Tokenizer.from_file(tokenizer_file)
         plain.normalizer = None  # words in lower case need no normalizing
         known: dict[str, bytes] = {"": b""}
-        for batch in batches:
+        for batch in smaller_batches(batches):
             texts = pc.fill_null(batch["text"], "")
             split = pc.split_pattern(pc.replace_substring(texts, "\n", " ") if separate else texts, " ",
                                      max_splits=None if separate else 0)
