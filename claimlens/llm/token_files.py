@@ -34,6 +34,7 @@ LOW = np.uint64(1 << 31)
 CACHED_WORDS = 400_000
 WORDS_AT_ONCE = 64
 CLOSING_MARKS = string.punctuation.replace("'", "")  # an apostrophe may start a contraction
+LATIN_LETTERS = "".join(c for c in map(chr, range(256)) if c.isalpha())
 MARK = "~"  # stands between words that are encoded together
 
 BLOCKS = ("file int, first bigint, doc_ids array<bigint>, lengths array<bigint>, states binary, "
@@ -139,12 +140,12 @@ def encode_words(words: list[str], tokenizer, kind: str, at_once: int = WORDS_AT
     return out
 
 
-def folded(word: str) -> tuple[str, str]:
-    """A Latin word in lower case and the punctuation after it; other words as they are."""
-    stem = word.rstrip(CLOSING_MARKS)
-    if stem.isalpha() and (stem.isascii() or max(stem) <= "\xff"):
-        return stem.lower(), word[len(stem) :]
-    return word, ""
+def folded(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Latin words in lower case, and the punctuation after each; other words as they are."""
+    marks = pc.utf8_ltrim(words, LATIN_LETTERS)
+    latin = pc.equal(pc.utf8_ltrim(marks, CLOSING_MARKS), "")
+    stems = pc.utf8_lower(pc.utf8_rtrim(words, CLOSING_MARKS))
+    return pc.if_else(latin, stems, words), pc.if_else(latin, marks, "")
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, kind: str) -> DataFrame:
@@ -164,22 +165,24 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, kind: str) -> Da
         joined = lambda *texts: [i for text in texts for i in tokenizer.encode(text, add_special_tokens=False).ids]
         separate = joined("a b\nc  d") == joined("a", "b", "c", "d")
         folds = separate and all(joined(f"Élan{mark}.") == joined("élan", f"{mark}.") for mark in CLOSING_MARKS)
-        plain = Tokenizer.from_file(tokenizer_file)
-        plain.normalizer = None  # words in lower case need no normalizing
+        normalizer = tokenizer.normalizer
         known: dict[str, bytes] = {"": b""}
         for batch in smaller_batches(batches):
             texts = pc.fill_null(batch["text"], "")
             split = pc.split_pattern(pc.replace_substring(texts, "\n", " ") if separate else texts, " ",
                                      max_splits=None if separate else 0)
             pieces = split.flatten().dictionary_encode()
-            parts = [folded(word) if folds else (word, "") for word in pieces.dictionary.to_pylist()]
+            parts = [part.dictionary_encode() for part in (folded(pieces.dictionary) if folds else [pieces.dictionary])]
             if len(known) > CACHED_WORDS:
                 known = {"": b""}
-            new = {x for pair in parts for x in pair if x not in known}
+            words = [part.dictionary.to_numpy(zero_copy_only=False).tolist() for part in parts]
+            new = {x for part in words for x in part if x not in known}
             lower = {x for x in new if folds and x.isalpha() and x.islower() and (x.isascii() or max(x) <= "\xff")}
-            for words, encoder in ((list(lower), plain), (list(new - lower), tokenizer)):
-                known.update(zip(words, encode_words(words, encoder, kind, WORDS_AT_ONCE if separate else 1)))
-            ids = pa.array([known[stem] + known[mark] for stem, mark in parts], pa.large_binary()).take(pieces.indices)
+            for group, rules in ((list(lower), None), (list(new - lower), normalizer)):
+                tokenizer.normalizer = rules  # words in lower case need no normalizing
+                known.update(zip(group, encode_words(group, tokenizer, kind, WORDS_AT_ONCE if separate else 1)))
+            coded = [pa.array([known[x] for x in own], pa.large_binary()).take(part.indices) for own, part in zip(words, parts)]
+            ids = pc.binary_join_element_wise(*coded, pa.scalar(b"", pa.large_binary())).take(pieces.indices)
             # The ids of all pieces lie in one buffer, so a document is the stretch from its first to its last piece.
             data = ids.buffers()[2].to_pybytes() if ids.buffers()[2] else b""
             offsets = np.frombuffer(ids.buffers()[1], np.int64) if len(ids) else np.zeros(1, np.int64)
@@ -194,12 +197,11 @@ def count_ids(tokens: DataFrame, kind: str) -> np.ndarray:
     """Occurrences of each id over all documents. Only one row per id of the vocabulary reaches the driver."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
-        for batch in batches:
-            for ids in batch["ids"]:
-                own = np.bincount(np.frombuffer(ids.as_buffer(), kind))
-                if len(own) > len(total):
-                    own, total = total, own.astype(np.int64)
-                total[: len(own)] += own
+        for batch in smaller_batches(batches):
+            own = np.bincount(np.frombuffer(b"".join(batch["ids"].to_pylist()), kind))
+            if len(own) > len(total):
+                own, total = total, own.astype(np.int64)
+            total[: len(own)] += own
         at = np.flatnonzero(total)
         yield pa.record_batch([pa.array(at), pa.array(total[at])], ["id", "n"])
 
