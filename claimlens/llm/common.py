@@ -67,6 +67,19 @@ def smaller_batches(batches: Iterator[pa.RecordBatch], most_bytes: int = 1 << 21
             yield batch.slice(start, rows)
 
 
+def releasing(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``work`` for mapInArrow that gives its memory back when a task ends.
+
+    Python workers live on between tasks. Arrow would keep what it has freed, also
+    while later jobs need the executor's memory for other things.
+    """
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+
+    return task
+
+
 def word_count(text: Column) -> Column:
     """Number of words in a text; 0 for NULL."""
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.llm.common import stored
+from claimlens.llm.common import releasing, stored
 
 SEGMENT_WORDS = 1 << 20  # a segment ends with the document that reaches this many words
 GAP = 64  # positions left free between documents, so that no match spans two
@@ -45,25 +45,25 @@ def phrase_words(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
 
 
-def _segment(number: int, doc_ids: list[int | None], words: list[list[bytes]]) -> dict:
+def _segment(number: int, doc_ids: list[int | None], words: list[pa.Array]) -> pa.RecordBatch:
     """One row of the index: positions per term, as steps from one position to the next."""
     lengths = np.array([len(w) for w in words], np.int64)
     starts = np.cumsum(lengths + GAP) - lengths - GAP
-    coded = pa.array([x for w in words for x in w], pa.binary()).dictionary_encode()
+    coded = pa.concat_arrays(words).dictionary_encode()
     codes = coded.indices.to_numpy()
     positions = np.arange(len(codes)) + np.repeat(np.arange(len(words)) * GAP, lengths)
     order = np.argsort(codes, kind="stable")
-    return {"segment": number, "doc_ids": doc_ids, "starts": starts, "lengths": lengths, "terms": coded.dictionary,
-            "ends": np.cumsum(np.bincount(codes, minlength=len(coded.dictionary))),
-            "steps": np.diff(positions[order], prepend=0).astype(np.int32).tobytes()}
+    ends = np.cumsum(np.bincount(codes, minlength=len(coded.dictionary)))
+    steps = np.diff(positions[order], prepend=0).astype(np.int32).tobytes()
+    whole = lambda values: pa.ListArray.from_arrays([0, len(values)], values)
+    return pa.record_batch(
+        [pa.array([number]), whole(pa.array(doc_ids, pa.int64())), whole(pa.array(starts)), whole(pa.array(lengths)),
+         whole(coded.dictionary), whole(pa.array(ends, pa.int64())), pa.array([steps], pa.binary())],
+        ["segment", "doc_ids", "starts", "lengths", "terms", "ends", "steps"])
 
 
 def build_index(docs: DataFrame) -> DataFrame:
     """The stored index over all of ``docs`` (doc_id, text). NULL texts have no words."""
-    schema = pa.schema([("segment", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("starts", pa.list_(pa.int64())),
-                        ("lengths", pa.list_(pa.int64())), ("terms", pa.list_(pa.binary())),
-                        ("ends", pa.list_(pa.int64())), ("steps", pa.binary())])
-
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc_ids, words, held, number = [], [], 0, 0
         for batch in batches:
@@ -71,16 +71,16 @@ def build_index(docs: DataFrame) -> DataFrame:
                 number = batch["task"][0].as_py() << 32
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 doc_ids.append(doc_id)
-                words.append(split_words(text.as_py()))
+                words.append(pa.array(split_words(text.as_py()), pa.binary()))
                 held += len(words[-1]) + 1
                 if held >= SEGMENT_WORDS:
-                    yield pa.RecordBatch.from_pylist([_segment(number, doc_ids, words)], schema)
+                    yield _segment(number, doc_ids, words)
                     doc_ids, words, held, number = [], [], 0, number + 1
         if doc_ids:
-            yield pa.RecordBatch.from_pylist([_segment(number, doc_ids, words)], schema)
+            yield _segment(number, doc_ids, words)
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.spark_partition_id().alias("task"))
-    return stored(rows.mapInArrow(index, SEGMENT), "phrase-index", large_rows=True)
+    return stored(rows.mapInArrow(releasing(index), SEGMENT), "phrase-index", large_rows=True)
 
 
 def phrase_windows(items: list[tuple[str | None, str | None]], size: int) -> dict[tuple[bytes, ...], set]:
@@ -153,7 +153,7 @@ def search(index: DataFrame, items: list[tuple[str | None, str | None]], size: i
             pa.array([sorted(x) for x in found], pa.list_(pa.string())), pa.array(near),
         ], ["segment", "part", "doc_id", "n_words", "spans", "items", "n_near"])
 
-    return index.mapInArrow(match, HITS)
+    return index.mapInArrow(releasing(match), HITS)
 
 
 def find_phrases(docs: DataFrame, items: DataFrame, size: int = 10, slack: int = 2) -> DataFrame:

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimlens.llm.common import releasing
+
 CHUNK_HASHES = 1 << 20
 CHUNK_DOCS = 65_000
 BUCKET_CHARS = 1 << 23
@@ -137,5 +139,5 @@ def find_repeated(docs: DataFrame, features: Callable[[str], np.ndarray], bits:
         return pa.table({"doc_id": pa.array(head["doc_ids"], pa.int64()), "size": sizes, "repeated": repeated})
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.spark_partition_id().alias("task"))
-    met = rows.mapInArrow(send, _SENT_TYPE).groupBy("bucket").applyInArrow(_meet, _SENT_TYPE)
+    met = rows.mapInArrow(releasing(send), _SENT_TYPE).groupBy("bucket").applyInArrow(_meet, _SENT_TYPE)
     return met.groupBy("chunk").applyInArrow(collect, "doc_id bigint, size bigint, repeated array<bigint>")

@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlens.llm.common import smaller_batches, stored
+from claimlens.llm.common import releasing, smaller_batches, stored
 
 SCALE = 20  # frequencies add up to 2**SCALE, so a vocabulary can have up to a million ids
 LANES = 512
@@ -190,7 +190,8 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, kind: str) -> Da
             out = [data[a:b] + end for a, b in zip(edges, edges[1:])]
             yield pa.record_batch([batch["doc_id"], pa.array(out, pa.binary())], ["doc_id", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(encode, "doc_id bigint, ids binary")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        releasing(encode), "doc_id bigint, ids binary")
 
 
 def count_ids(tokens: DataFrame, kind: str) -> np.ndarray:
@@ -205,7 +206,7 @@ def count_ids(tokens: DataFrame, kind: str) -> np.ndarray:
         at = np.flatnonzero(total)
         yield pa.record_batch([pa.array(at), pa.array(total[at])], ["id", "n"])
 
-    rows = tokens.select("ids").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
+    rows = tokens.select("ids").mapInArrow(releasing(count), "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
     found = rows.toPandas()
     counts = np.zeros(int(found["id"].max()) + 1 if len(found) else 0, np.int64)
     counts[found["id"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
@@ -242,7 +243,7 @@ def write_blocks(tokens: DataFrame, kind: str, counts: np.ndarray, path: str) ->
                         ("lengths", pa.list_(pa.int64())), ("states", pa.binary()), ("offsets", pa.list_(pa.int64())),
                         ("words", pa.binary()), ("crc32", pa.int64())])
     ranged = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids")
-    ranged.withColumn("file", F.spark_partition_id()).mapInArrow(encode, BLOCKS).write.parquet(path)
+    ranged.withColumn("file", F.spark_partition_id()).mapInArrow(releasing(encode), BLOCKS).write.parquet(path)
 
 
 def read_documents(blocks: DataFrame, counts: np.ndarray) -> DataFrame:
@@ -268,7 +269,7 @@ def read_documents(blocks: DataFrame, counts: np.ndarray) -> DataFrame:
                     pa.array([ids[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
                 ], ["file", "doc_id", "start", "n_tokens", "ids"])
 
-    docs = blocks.mapInArrow(decode, "file int, doc_id bigint, start bigint, n_tokens bigint, ids binary")
+    docs = blocks.mapInArrow(releasing(decode), "file int, doc_id bigint, start bigint, n_tokens bigint, ids binary")
     length = F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b)
     files = blocks.groupBy("file").agg(F.sum(length).alias("n"))
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
