@@ -78,12 +78,22 @@ class Model:
 
 
 def _counts(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of a text and each one's share of all its features."""
+    """The buckets of a text and how many of its features fall into each, in the smallest type that holds them."""
     parts = list(text_buckets(text))
     if not parts:
-        return np.zeros(0, np.int64), np.zeros(0, np.float32)
+        return np.zeros(0, np.int32), np.zeros(0, np.uint8)
     at, n = np.unique(np.concatenate(parts), return_counts=True)
-    return at.astype(np.int64), (n / n.sum()).astype(np.float32)
+    return at.astype(np.int32), n.astype(np.min_scalar_type(n.max()))
+
+
+def _all_counts(texts: list[str | None], at_once: int = 256) -> list[tuple[np.ndarray, np.ndarray]]:
+    """``_counts`` of each text, as parts of a few large arrays, whose memory goes back to the system after training."""
+    out: list[tuple[np.ndarray, np.ndarray]] = []
+    for begin in range(0, len(texts), at_once):
+        found = [_counts(text) for text in texts[begin : begin + at_once]]
+        edges = np.cumsum([len(at) for at, _ in found])[:-1]
+        out += zip(*(np.split(np.concatenate(column), edges) for column in zip(*found)))
+    return out
 
 
 def train(texts: list[str | None], labels: list[int], dimensions: int = 8, epochs: int = 8, rate: float = 4.0,
@@ -99,11 +109,12 @@ def train(texts: list[str | None], labels: list[int], dimensions: int = 8, epoch
     share = np.bincount(y, minlength=2) / max(1, len(y))
     if not share.all():
         return Model(rows, weights, np.array([0, 20 * (share[1] - share[0])], np.float32))
-    features = [_counts(t) for t in texts]
+    features = _all_counts(texts)
     steps, done = epochs * len(y), 0
     for _ in range(epochs):
         for i in rng.permutation(len(y)):
-            at, part = features[i]
+            at, n = features[i]
+            part = (n / max(1, n.sum())).astype(np.float32)
             own = rows[at]
             mean = part @ own
             z = weights @ mean + bias

@@ -22,6 +22,10 @@ _scratch: list[list[str]] = []
 # Tasks hold whole row groups in memory. By default, Parquet measures one for the first time after 100 rows.
 LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
+# Bits in one bitmap of Spark's bitmap functions, and how many of these bitmaps a list of ids gets at most.
+BITMAP_BITS = 1 << 15
+MOST_BITMAPS = 1 << 11
+
 
 def stored(df: DataFrame, name: str, compression: str | None = None, large_rows: bool = False) -> DataFrame:
     """Write ``df`` to a new folder under the session's shared folder and read it back.
@@ -59,6 +63,24 @@ def stored_alone(make: Callable[[], DataFrame], name: str) -> DataFrame:
     return spark.read.schema(out.schema).parquet(path)
 
 
+def without(df: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose doc_id is not in ``keys``, a table with only that column.
+
+    A list that grows with the corpus can't be broadcast, and a join would shuffle
+    all texts to drop a few. So a bitmap of hashed ids is broadcast first, of 8 MB at
+    most. Rows whose bit isn't set stay where they are; only the others are joined.
+    """
+    pages = min(MOST_BITMAPS, keys.count() * 16 // BITMAP_BITS + 1)
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(pages * BITMAP_BITS))
+    page, bit = (place / BITMAP_BITS).cast("int"), place % BITMAP_BITS
+    bitmaps = F.broadcast(keys.groupBy(page.alias("_page")).agg(F.bitmap_construct_agg(bit).alias("_bits")))
+    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    listed = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+    marked = df.withColumn("_page", page).join(bitmaps, "_page", "left")
+    doubtful = marked.where(listed).select(*df.columns).join(keys, "doc_id", "left_anti")
+    return marked.where(~listed).select(*df.columns).unionByName(doubtful.select(*df.columns))
+
+
 def smaller_batches(batches: Iterator[pa.RecordBatch], most_bytes: int = 1 << 21) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``most_bytes``, for work that takes many times the memory of its input."""
     for batch in batches:

@@ -13,7 +13,7 @@ def _hang(links: DataFrame, smaller: bool) -> DataFrame:
 
     With ``smaller``, the smaller neighbours and the node itself are joined to the
     least; otherwise the larger neighbours are. Alternating both keeps components
-    whole and ends with one star around each component's least node.
+    whole and ends with one star around each component's least node. Links may repeat.
     """
     if smaller:
         sides = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
@@ -27,7 +27,7 @@ def _hang(links: DataFrame, smaller: bool) -> DataFrame:
             least.select(F.col("u").alias("a"), F.col("m").alias("b")))
     else:
         hung = joined.where("v > u").select(F.col("v").alias("a"), F.col("m").alias("b"))
-    return hung.where("a != b").distinct()
+    return hung.where("a != b")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = stored(links.where("a != b").select("a", "b").distinct(), "links")
     state = None
     while True:
-        links = stored(_hang(_hang(links, smaller=False), smaller=True), "links")
+        links = stored(_hang(_hang(links, smaller=False), smaller=True).distinct(), "links")
         now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(

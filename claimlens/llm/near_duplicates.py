@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.llm.common import stored
+from claimlens.llm.common import stored, without
 from claimlens.llm.components import connected_components
 from claimlens.llm.repeated import bucket_bits, find_repeated
 
@@ -165,9 +165,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     # Of equal texts only the one with the smallest doc_id is compared, so copies don't make their shingles look shared.
     hashed = docs.select("doc_id", F.sha2(F.coalesce(F.col("text"), F.lit("")), 256).alias("content"))
     copied = stored(hashed.join(hashed.groupBy("content").agg(F.min("doc_id").alias("first")), "content").select("doc_id", "first"), "equal-texts")
-    # The list of distinct texts grows with the corpus, so it is never broadcast.
-    firsts = copied.select(F.col("first").alias("doc_id")).distinct().hint("merge")
-    distinct = docs.select("doc_id", "text").join(firsts, "doc_id", "left_semi")
+    later = copied.where("doc_id is not null").groupBy("doc_id").agg(
+        F.bool_or(F.col("doc_id") == F.col("first")).alias("compared")).where("not compared").select("doc_id")
+    distinct = without(docs.select("doc_id", "text").where("doc_id is not null"), stored(later, "copies"))
     sets = stored(find_repeated(distinct, lambda text: shingles(text, shingle_words), bits, percent / 100), "shingle-sets")
     content = F.sha2(F.array_join("repeated", ","), 256)
     full = sets.where("size(repeated) > 0 and doc_id is not null").withColumn("content", content)

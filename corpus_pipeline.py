@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.llm import classifier, mixing, near_duplicates, phrase_index, queries, token_files
-from claimlens.llm.common import stored, stored_alone
+from claimlens.llm.common import stored, stored_alone, without
 from claimlens.session import run_dir
 from claimlens.sources.tables import read_table
 
@@ -33,7 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     groups = stored_alone(lambda: near_duplicates.near_duplicates(
         docs.select("doc_id", "text"), shingle_words=5, percent=80).select("doc_id", "component_id"), "groups")
-    kept = docs.join(groups.where("doc_id != component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    kept = without(docs, groups.where("doc_id != component_id").select("doc_id").distinct())
     unclear = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(F.col("doc_id").alias("_id"))
     if unclear.isEmpty():
         return kept
@@ -60,7 +60,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
         mostly = found.where(2 * phrase_index.covered_words(F.col("spans")) > F.col("n_words"))
         return long.union(mostly.select("doc_id")).distinct()
 
-    return docs.join(stored_alone(leaking, "leaks"), "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, stored_alone(leaking, "leaks"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
