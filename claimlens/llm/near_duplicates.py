@@ -174,7 +174,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     # Documents of one size that share the same shingles with others are alike to every third document. One stands for all.
     equal = stored(full.groupBy("size", "content").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")), "equal-sets")
-    shown = full.join(equal.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").select("doc_id", "size", "repeated")
+    # Several joins use these sets. They are stored, or each would pick them anew and shuffle all shingles for it.
+    represented = full.select("doc_id").distinct().join(equal.select(F.col("first").alias("doc_id")), "doc_id", "left_anti")
+    shown = stored(without(full.select("doc_id", "size", "repeated"), stored(represented, "represented")), "compared-sets")
     links = stored(_cluster_links(shown, percent), "similar-documents")
 
     # The others link to it if they are similar to each other, or else if it has found someone.
