Claims warehouse refresh: join lines with admissions without sorting them

Symptom: claims_warehouse_refresh spilled to disk while it joined prescription lines with their admissions.
Evidence: On 0.10 GB of claim tables with 4 cores and a 2 GB heap it spilled 532 MB, of which 339 MB came from the sort of the lines in that join.
Fix: Each task now hashes its few admissions and streams the lines past them; if a shuffle partition would get more than 200,000 admissions, both sides are sorted as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2910 -> 2659 s, shuffle 5.31 -> 5.31 GB, spill 3.71 -> 0.00 GB, read 4.50 -> 4.36 GB, longest task 108 -> 101 s, peak JVM execution memory of a task 1778 -> 369 MB; at 6 GB of input CPU 14017 -> 14386 s, shuffle 32.01 -> 32.03 GB, spill 15.56 -> 0.00 GB, read 26.90 -> 26.19 GB, longest task 81 -> 87 s, peak JVM execution memory of a task 1476 -> 336 MB; with hot keys, at 1 GB of input CPU 2662 -> 2894 s, shuffle 5.24 -> 5.24 GB, spill 3.72 -> 0.00 GB, read 4.45 -> 4.31 GB, longest task 103 -> 110 s, peak JVM execution memory of a task 1778 -> 369 MB.

@@ -21,7 +21,7 @@ from claimlens.functions import (
 )
 from claimlens.functions import numbers
 from claimlens.operators.dedupe import dedupe_persons, keep_one_per_key
-from claimlens.session import join_small
+from claimlens.session import join_small, partition_join_hint
 
 ADMISSION_COLUMNS = [
     "HosRegisterCode", "Name", "Sex", "Age", "CertificateCode", "DiseaseCode", "InHosDate",
@@ -167,7 +167,7 @@ def line_table(
     return named.select("HosRegisterCode", *LINE_COLUMNS)
 
 
-def join_prescriptions(admissions: DataFrame, lines: DataFrame) -> DataFrame:
+def join_prescriptions(admissions: DataFrame, lines: DataFrame, bound: DataFrame | None = None) -> DataFrame:
     """Admissions expanded to their lines; an admission without lines keeps one
     row with NULL line columns, and lines of unknown admissions are dropped.
 
@@ -176,12 +176,17 @@ def join_prescriptions(admissions: DataFrame, lines: DataFrame) -> DataFrame:
     by flagging them against the distinct admission codes of the lines
     (reduced map-side, so a hot admission costs one row). The flag join sits
     above the admission subplan, so both branches share that subplan.
+
+    With ``bound``, a table with at least as many rows as there are admissions,
+    both joins hash the admissions where few of them meet in a task, and then
+    no task holds lines to sort them.
     """
     own = [c for c in lines.columns if c != "HosRegisterCode"]
     keys = (lines.where(F.col("HosRegisterCode").isNotNull()).select("HosRegisterCode").distinct()
             .withColumn("has_lines", F.lit(True)))
     # A broadcast would leave all this work to the few tasks that scan the lines.
-    with_lines = lines.join(admissions.hint("merge"), "HosRegisterCode", "inner")
+    hint = "merge" if bound is None else partition_join_hint(admissions.sparkSession, bound)
+    with_lines = lines.join(admissions.hint(hint), "HosRegisterCode", "inner")
     flagged = admissions.join(keys, "HosRegisterCode", "left")
     without_lines = flagged.where(F.col("has_lines").isNull()).select(
         *ADMISSION_COLUMNS, *[F.lit(None).cast("string").alias(c) for c in own]
@@ -205,7 +210,7 @@ def build_wide_table(
     looked up after the join with the admissions, so that it shuffles only codes.
     """
     admissions = admission_table(hos_register, hos_cost, personal_record, canton, code_dictionary)
-    lines = join_prescriptions(admissions, plain_lines(prescription_detail))
+    lines = join_prescriptions(admissions, plain_lines(prescription_detail), bound=hos_register)
     return name_items(lines, code_dictionary, drug_catalog, treat_item).select(*WIDE_COLUMNS)
 
 

@@ -62,3 +62,14 @@ def join_small(
     if check.limit(max_rows + 1).count() <= max_rows:
         small = F.broadcast(small)
     return big.join(small, on, how)
+
+
+def partition_join_hint(spark: SparkSession, bound: DataFrame) -> str:
+    """How to join the partitions of a large table with those of one that has no more rows than ``bound``.
+
+    If a partition gets few rows of the latter, these are hashed and the large table
+    streams past them unsorted. Otherwise both are sorted, which can go to disk. The
+    join key must be unique in the hashed table, so that its rows spread evenly.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return "shuffle_hash" if bound.count() <= BROADCAST_MAX_ROWS * partitions else "merge"
