Purge invalid lines: write partitioned tables without sorting their rows

Symptom: purge_invalid_lines spilled to disk each time it stored lines by data year, and so did claims_warehouse_refresh.
Evidence: On 0.10 GB of claim tables with 4 cores and a 2 GB heap the purge spilled 690 MB, all of it in the two stages that sort whole lines by year for the writer.
Fix: A task keeps up to eight files open, one for each year it meets, and sorts only rows of further years. Row groups are an eighth of the default size, so open files take no more memory than one did.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2165 -> 2206 s, shuffle 4.81 -> 4.81 GB, spill 1.86 -> 0.00 GB, read 3.17 -> 3.02 GB, longest task 40 -> 38 s, peak JVM execution memory of a task 1611 -> 378 MB; at 6 GB of input CPU 10639 -> 10351 s, shuffle 28.98 -> 28.98 GB, spill 25.05 -> 0.00 GB, read 18.79 -> 17.82 GB, longest task 45 -> 52 s, peak JVM execution memory of a task 2080 -> 336 MB; with hot keys, at 1 GB of input CPU 2153 -> 1937 s, shuffle 4.74 -> 4.74 GB, spill 1.86 -> 0.00 GB, read 3.16 -> 3.02 GB, longest task 40 -> 36 s, peak JVM execution memory of a task 1611 -> 378 MB.

@@ -23,6 +23,12 @@ CSV_OPTIONS = {
     "escape": '"',
 }
 
+# A task that writes a partitioned table keeps up to this many files open instead of sorting its rows by
+# partition. Together their row groups take as much memory as one of Parquet's default size.
+OPEN_FILES = 8
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+ROW_GROUP_BYTES = (128 << 20) // OPEN_FILES
+
 # What stands for the escape character itself and for line breaks in CSV values.
 ESCAPE = "\u001b"
 ESCAPED = {ESCAPE: ESCAPE + "0", "\n": ESCAPE + "n", "\r": ESCAPE + "r"}
@@ -72,11 +78,21 @@ def read_csv(spark: SparkSession, path: str, columns: list[str] | None = None, m
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> str:
-    """Write ``df`` as Parquet, optionally partitioned (for example by data year)."""
+    """Write ``df`` as Parquet, optionally partitioned (for example by data year).
+
+    Only tasks that meet more than OPEN_FILES partitions sort rows, those of further ones.
+    """
     writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    if not partition_by:
+        writer.parquet(path)
+        return path
+    conf = df.sparkSession.conf
+    before = conf.get(OPEN_FILES_SETTING)
+    conf.set(OPEN_FILES_SETTING, str(OPEN_FILES))
+    try:
+        writer.partitionBy(*partition_by).option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    finally:
+        conf.set(OPEN_FILES_SETTING, before)
     return path
 
 
