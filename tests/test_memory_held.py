@@ -6,7 +6,7 @@ import pytest
 
 from claimlens import session
 from claimlens.operators.warehouse import ADMISSION_COLUMNS, join_prescriptions
-from claimlens.plans import claims
+from claimlens.plans import claims, jobs
 from claimlens.sources import files
 from tests.conftest import data_dir
 
@@ -23,6 +23,11 @@ def test_lines_meet_admissions_unsorted(spark):
     assert found and all("ShuffledHashJoin" in line for line in found)
 
 
+def test_matrix_check_recomputes_quantities_from_unsorted_lines(spark):
+    found = joins_of_lines(jobs.reconcile_matrix(spark, SMALL))
+    assert found and all("ShuffledHashJoin" in line for line in found)
+
+
 def test_large_admission_partitions_are_sorted(spark, monkeypatch):
     monkeypatch.setattr(session, "BROADCAST_MAX_ROWS", 1)
     found = joins_of_lines(claims.wide_table(spark, SMALL))
